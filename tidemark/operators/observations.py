@@ -57,23 +57,28 @@ def unify_sources(
     bars: DataFrame,
     metrics: DataFrame,
     exclude: Iterable[str] = ("occ",),
+    with_source: bool = False,
 ) -> DataFrame:
     """Bag union of every feed as non-null observations with a series name per row.
 
     ``single`` rows are named by ``series_id``, bars by :func:`bars_unpivot`,
     metric rows by :func:`series_key`.  Sources in ``exclude`` (compared
     trimmed and case-folded; bars count as ``yahoo``) are left out.  Rows with
-    a null date or a null or NaN value are dropped; repeats stay.
+    a null date or a null or NaN value are dropped; repeats stay.  With
+    ``with_source`` a ``source`` column names the provider (trimmed,
+    lower-cased; ``yahoo`` for bars).
     """
     exclude = list(exclude)
+    src = [norm_source(F.col("source")).alias("source")] if with_source else []
     s = single.where(~_excluded(F.col("source"), exclude)).select(
-        "date", F.col("series_id").alias("symbol"), "value", "batch_id", "landed_at"
+        "date", F.col("series_id").alias("symbol"), "value", "batch_id", "landed_at", *src
     )
     parts = [s]
     if "yahoo" not in [e.strip().lower() for e in exclude]:
-        parts.append(bars_unpivot(bars, keep=("batch_id", "landed_at")))
+        b = bars_unpivot(bars, keep=("batch_id", "landed_at"))
+        parts.append(b.withColumn("source", F.lit("yahoo")) if with_source else b)
     m = metrics.where(~_excluded(F.col("source"), exclude)).select(
-        "date", series_key(F.col("symbol"), F.col("metric")).alias("symbol"), "value", "batch_id", "landed_at"
+        "date", series_key(F.col("symbol"), F.col("metric")).alias("symbol"), "value", "batch_id", "landed_at", *src
     )
     parts.append(m)
     out = parts[0]
