@@ -41,7 +41,7 @@ def is_whole_number_text(text: Column) -> Column:
 def parse_date_or_serial(text: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
     """A date text by ``patterns``, or else a spreadsheet day number."""
     t = F.trim(text)
-    serial = F.when(is_whole_number_text(t), serial_to_date(F.try_to_number(F.regexp_replace(t, r"\.0+$", ""), F.lit("9999999999"))))
+    serial = F.when(is_whole_number_text(t), serial_to_date(t.try_cast("double")))
     return F.coalesce(parse_date(t, patterns), serial)
 
 
