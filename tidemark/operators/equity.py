@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 from tidemark.operators.align import fill_both_directions
 from tidemark.operators.features import interpolate_interior, with_moving_means
 
-_W = Window.partitionBy("symbol").orderBy("date")
-_RUN = _W.rowsBetween(Window.unboundedPreceding, 0)
+def _w():
+    """Per-series window in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
+
+
+def _run():
+    """Per-series running frame up to the current row."""
+    return _w().rowsBetween(Window.unboundedPreceding, 0)
 
 
 def with_period_return(df: DataFrame, out: str = "ret", value: str = "value") -> DataFrame:
     """Row-to-row simple return as a fraction; first row, nulls and zero bases give 0."""
-    prev = F.lag(value, 1).over(_W)
+    prev = F.lag(value, 1).over(_w())
     return df.withColumn(out, F.coalesce(F.try_divide(F.col(value), prev) - F.lit(1.0), F.lit(0.0)))
 
 
 def with_compound_equity(df: DataFrame, ret: str = "ret", out: str = "equity") -> DataFrame:
     """Running product of ``1 + ret``."""
-    return df.withColumn(out, F.product(F.lit(1.0) + F.col(ret)).over(_RUN))
+    return df.withColumn(out, F.product(F.lit(1.0) + F.col(ret)).over(_run()))
 
 
 def with_simple_equity(df: DataFrame, rate: str = "value", days: int = 365, r: str = "r", out: str = "equity") -> DataFrame:
@@ -34,8 +40,8 @@ def with_simple_equity(df: DataFrame, rate: str = "value", days: int = 365, r: s
     The rate is taken as given and not divided by 100.
     """
     step = df.withColumn(r, F.coalesce(F.col(rate) / F.lit(float(days)), F.lit(0.0)))
-    first = F.first(F.col(r)).over(_RUN)
-    return step.withColumn(out, F.lit(1.0) + F.sum(F.col(r)).over(_RUN) - first)
+    first = F.first(F.col(r)).over(_run())
+    return step.withColumn(out, F.lit(1.0) + F.sum(F.col(r)).over(_run()) - first)
 
 
 def series(panel: DataFrame, symbol: str) -> DataFrame:

@@ -17,7 +17,9 @@ from tidemark.operators.savgol import SavgolSpec, savgol_columns
 
 FLAG = "USREC"
 
-_W = Window.partitionBy("symbol").orderBy("date")
+def _w():
+    """Per-series window in date order."""
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 class MissingFlagError(ValueError):
@@ -40,7 +42,7 @@ def episodes(flag_rows: DataFrame, as_of: dt.date | str) -> DataFrame:
     ignored; an open episode ends at ``as_of``.  With ``M`` the first day of the
     start's month, the lead window runs from ``M - 12 months`` to ``M - 1 month``.
     """
-    prev = F.lag("value").over(_W)
+    prev = F.lag("value").over(_w())
     marked = flag_rows.select(
         "symbol",
         "date",
@@ -48,7 +50,7 @@ def episodes(flag_rows: DataFrame, as_of: dt.date | str) -> DataFrame:
         .when((F.col("value") == 0) & (prev == 1), F.lit("end"))
         .alias("kind"),
     ).where(F.col("kind").isNotNull())
-    nxt = F.lead(F.struct("kind", "date")).over(_W)
+    nxt = F.lead(F.struct("kind", "date")).over(_w())
     pairs = marked.withColumn("__next", nxt).where(F.col("kind") == "start")
     end = F.when(F.col("__next.kind") == "end", F.col("__next.date")).otherwise(F.lit(as_of).cast("date"))
     month = F.trunc("date", "month")
@@ -75,7 +77,7 @@ def lead_window_label(flag_rows: DataFrame, eps: DataFrame) -> DataFrame:
 
 def with_run_counter(labelled: DataFrame, label: str = "RecInit", out: str = "run_day") -> DataFrame:
     """Number each day within a run of ones (1, 2, ...); 0 elsewhere."""
-    run = _W.rowsBetween(Window.unboundedPreceding, 0)
+    run = _w().rowsBetween(Window.unboundedPreceding, 0)
     grp = F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).over(run)
     staged = labelled.withColumn("__grp", grp)
     w = Window.partitionBy("symbol", "__grp").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)

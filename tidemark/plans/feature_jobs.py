@@ -180,8 +180,8 @@ def snapshot_versions_job(spark: SparkSession, folder: str, root: str | None = N
     return spark.createDataFrame(data, "version string, is_latest boolean, rows long")
 
 
-def _domain_inputs(silver: DataFrame) -> DataFrame:
-    """Silver series plus the basic features the domain formulas read."""
+def _domain_bases() -> list[str]:
+    """Series whose basic features the domain formulas read."""
     suffixes = sorted(ft.BASIC_FEATURES, key=len, reverse=True)
     bases = set()
     for f in fm.DOMAIN_FORMULAS:
@@ -190,8 +190,21 @@ def _domain_inputs(silver: DataFrame) -> DataFrame:
                 if i.endswith("_" + s):
                     bases.add(i[: -len(s) - 1])
                     break
-    feats = ft.features_of(silver, sorted(bases)).select("symbol", "date", "value")
-    return silver.select("symbol", "date", "value").unionByName(feats)
+    return sorted(bases)
+
+
+def _domain_inputs(silver: DataFrame) -> DataFrame:
+    """The silver series and basic features the domain formulas read, materialised once.
+
+    Only the formula inputs are kept (a fixed list of names, each one series
+    over the calendar), so the table is bounded by the calendar whatever the
+    number of series; it is checkpointed so the formulas that read it do not
+    recompute the panel.
+    """
+    names = fm.external_inputs(fm.DOMAIN_FORMULAS)
+    base = silver.where(F.col("symbol").isin(names)).select("symbol", "date", "value")
+    feats = ft.features_of(silver, _domain_bases()).where(F.col("symbol").isin(names)).select("symbol", "date", "value")
+    return lake.materialize(base.unionByName(feats))
 
 
 def _existing_feature_names(silver_names: set[str]) -> set[str]:

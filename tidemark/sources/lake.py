@@ -25,6 +25,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return it with its lineage cut.
+
+    A reliable checkpoint (shared storage), so a lost executor does not force
+    the upstream plan to be recomputed.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "tidemark-rdd"))
+    return df.checkpoint(eager=True)
+
+
 def lake_root(spark: SparkSession, folder: str) -> str:
     """Default lake folder for the landed data in ``folder``."""
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
