@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import compare_with_sql
-from tidemark.operators import align
+from tidemark.operators import align, features
 from tidemark.plans import panel_jobs as pj
 
 SK = ["symbol", "date"]
@@ -59,7 +59,7 @@ def test_single_point_series_spans_calendar(spark):
 
 def test_interpolate_interior_on_dense_frame(spark):
     dense = _sparse(spark, [("A", 0, None), ("A", 1, 1.0), ("A", 2, None), ("A", 3, None), ("A", 4, 4.0), ("A", 5, None)])
-    assert _values(align.interpolate_interior(dense, "value")) == [None, 1, 2, 3, 4, None]
+    assert _values(features.interpolate_interior(dense, ["value"])) == [None, 1, 2, 3, 4, None]
 
 
 def test_partition_count_does_not_change_panel(spark, odd):

@@ -109,30 +109,6 @@ def observed_grid(dedup: DataFrame) -> DataFrame:
     return grid.join(dedup.select("symbol", "date", "value"), ["symbol", "date"], "left")
 
 
-def interpolate_interior(df: DataFrame, col: str, key: str = "symbol") -> DataFrame:
-    """Interpolate interior nulls of ``col`` along the rows of each ``key`` (dense daily frames).
-
-    The previous known point comes from an ascending running ``last`` and the
-    next one from a descending running ``last``, so both frames end at the
-    current row and cost O(n).  Ends before the first and after the last
-    known value stay null.
-    """
-    asc = Window.partitionBy(key).orderBy(F.col("date").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    desc = Window.partitionBy(key).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    known = F.when(F.col(col).isNotNull(), F.struct(F.col("date").alias("d"), F.col(col).alias("v")))
-    prev = F.last(known, ignorenulls=True).over(asc)
-    nxt = F.last(known, ignorenulls=True).over(desc)
-    tmp_p, tmp_n = f"__prev_{col}", f"__next_{col}"
-    out = df.withColumn(tmp_p, prev).withColumn(tmp_n, nxt)
-    p, n = F.col(tmp_p), F.col(tmp_n)
-    off = F.datediff(F.col("date"), p["d"])
-    span = F.datediff(n["d"], p["d"])
-    filled = F.when(F.col(col).isNotNull(), F.col(col)).when(
-        p.isNotNull() & n.isNotNull(), p["v"] + (n["v"] - p["v"]) * off / span
-    )
-    return out.withColumn(col, filled).drop(tmp_p, tmp_n)
-
-
 def fill_both_directions(df: DataFrame, col: str, key: str = "symbol") -> DataFrame:
     """Forward fill then backward fill ``col`` within each ``key`` over dense days."""
     asc = Window.partitionBy(key).orderBy(F.col("date").asc()).rowsBetween(Window.unboundedPreceding, 0)

@@ -58,25 +58,35 @@ def interpolate_interior(df: DataFrame, cols: Sequence[str], key: str = "symbol"
     """Fill interior nulls of ``cols`` linearly by day; ends stay null.
 
     One ascending and one descending running ``last`` per column give the
-    neighbouring known points; both frames end at the current row.
+    neighbouring known points; both frames end at the current row, so each
+    costs O(n).  Dates and values are carried as separate primitive columns
+    (a struct-valued running ``last`` is markedly slower in the window
+    operator); both skip the same null rows, so they describe the same point.
     """
     asc = Window.partitionBy(key).orderBy(F.col("date").asc()).rowsBetween(Window.unboundedPreceding, 0)
     desc = Window.partitionBy(key).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
 
-    def known(c):
-        return F.when(F.col(c).isNotNull(), F.struct(F.col("date").alias("d"), F.col(c).alias("v")))
+    def known_date(c):
+        return F.when(F.col(c).isNotNull(), F.col("date"))
 
-    prev = {f"__p_{c}": F.last(known(c), ignorenulls=True).over(asc) for c in cols}
+    prev = {}
+    for c in cols:
+        prev[f"__pd_{c}"] = F.last(known_date(c), ignorenulls=True).over(asc)
+        prev[f"__pv_{c}"] = F.last(F.col(c), ignorenulls=True).over(asc)
     out = df.withColumns(prev)
-    nxt = {f"__n_{c}": F.last(known(c), ignorenulls=True).over(desc) for c in cols}
+    nxt = {}
+    for c in cols:
+        nxt[f"__nd_{c}"] = F.last(known_date(c), ignorenulls=True).over(desc)
+        nxt[f"__nv_{c}"] = F.last(F.col(c), ignorenulls=True).over(desc)
     out = out.withColumns(nxt)
     filled = {}
     for c in cols:
-        p, n = F.col(f"__p_{c}"), F.col(f"__n_{c}")
-        off = F.datediff(F.col("date"), p["d"])
-        span = F.datediff(n["d"], p["d"])
+        pd_, pv = F.col(f"__pd_{c}"), F.col(f"__pv_{c}")
+        nd, nv = F.col(f"__nd_{c}"), F.col(f"__nv_{c}")
+        off = F.datediff(F.col("date"), pd_)
+        span = F.datediff(nd, pd_)
         filled[c] = F.when(F.col(c).isNotNull(), F.col(c)).when(
-            p.isNotNull() & n.isNotNull(), p["v"] + (n["v"] - p["v"]) * off / span
+            pd_.isNotNull() & nd.isNotNull(), pv + (nv - pv) * off / span
         )
     return out.withColumns(filled).drop(*prev.keys(), *nxt.keys())
 
@@ -101,7 +111,8 @@ def with_moving_means(
     windows = windows or {"mva365": 365, "mva200": 200, "mva050": 50}
     w = _w(key)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(key)
+    # Ordered like ``run`` so the series-wide stats share its sort.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = F.col(value)
     staged = df.withColumns({
         "__ref": F.avg(x).over(whole),
