@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -255,3 +254,33 @@ def test_unions(spark):
     assert rs.concat_batches([a, b]).columns == ["id", "name", "score"]
     assert rs.metadata_union(a, b).count() == 2
     assert rs.metadata_union(a, b, keep_all_columns=False).columns == ["id", "name"]
+
+
+def test_feature_pipeline_from_wide_silver_snapshot(spark, small, workdir):
+    """The silver mode reads a wide snapshot by name and stores the series and their basic features."""
+    from tidemark.operators import features as ft
+    from tidemark.plans import feature_jobs as fj
+
+    names = ["GDP", "UNRATE", "USREC"]
+    panel = pj.daily_panel_job(spark, small).where(F.col("symbol").isin(names))
+    wide = panel.groupBy("date").pivot("symbol", names).agg(F.first("value"))
+    snaps = os.path.join(workdir, "snaps")
+    wide.write.parquet(os.path.join(snaps, "silver_20240101_000000.parquet"))
+    wide.where(F.col("date") < "1990-01-01").write.parquet(os.path.join(snaps, "silver_20230101_000000.parquet"))
+    store = fj.feature_pipeline(
+        spark, small, mode="silver", domain=False, root=os.path.join(workdir, "lake"), export=False, snapshot_dir=snaps
+    )
+    expected = (
+        panel.select("symbol", "date", "value")
+        .unionByName(ft.basic_features(panel).select("symbol", "date", "value"))
+        .where(F.col("value").isNotNull() & ~F.isnan("value"))
+    )
+    got = store.select("symbol", "date", "value")
+    assert got.count() == expected.count()
+    diff = got.alias("a").join(expected.alias("e"), ["symbol", "date"], "full").where(
+        F.col("a.value").isNull() | F.col("e.value").isNull()
+        | (F.abs(F.col("a.value") - F.col("e.value")) > 1e-9 * F.greatest(F.abs("e.value"), F.lit(1.0)))
+    )
+    assert diff.count() == 0
+    with pytest.raises(ValueError):
+        fj.feature_pipeline(spark, small, mode="bronze", root=os.path.join(workdir, "lake"))

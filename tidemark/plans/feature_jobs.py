@@ -14,7 +14,7 @@ from tidemark.operators.align import calendar_bounds
 from tidemark.operators.observations import DEFAULT_START, start_filter, unify_sources
 from tidemark.operators.panel import daily_panel
 from tidemark.operators.savgol import SavgolSpec, savgol_columns
-from tidemark.sources import lake
+from tidemark.sources import lake, panel_files
 from tidemark.sources.catalog import normalise_catalog, register_unknown, with_file_order
 from tidemark.sources.tables import Landed
 
@@ -236,29 +236,53 @@ def _bases_of_outputs() -> set[str]:
     return out
 
 
-def feature_store_build_job(spark: SparkSession, folder: str, root: str | None = None, export: bool = True) -> DataFrame:
-    """Silver panel, basic and domain features into the long feature store.
-
-    The store keeps every non-null value of every series and feature, is
-    written range-partitioned and sorted by ``(symbol, date)``, and replaces
-    the previous store.  Feature metadata is written beside it; with
-    ``export`` both are also copied as delimited text.
+def feature_pipeline(
+    spark: SparkSession,
+    folder: str,
+    mode: str = "full",
+    domain: bool = True,
+    root: str | None = None,
+    export: bool = True,
+    snapshot_dir: str | None = None,
+    snapshot_name: str | None = None,
+) -> DataFrame:
+    """The feature store from staging (``full``) or from a stored silver snapshot (``silver``).
+
+    ``full`` builds, snapshots and registers the silver panel first.
+    ``silver`` reads the lake's newest silver version, or, with
+    ``snapshot_dir``, the snapshot file :func:`tidemark.sources.panel_files.find_snapshot`
+    resolves there (long or wide).  Basic features always run; ``domain``
+    adds the domain formulas.  The store keeps every non-null value of every
+    series and feature, is written range-partitioned and sorted by
+    ``(symbol, date)``, and replaces the previous store.  Feature metadata is
+    written beside it; with ``export`` both are also copied as delimited text.
     """
     root = root or lake.lake_root(spark, folder)
-    silver = silver_panel_job(spark, folder, root)
+    if mode == "full":
+        silver = silver_panel_job(spark, folder, root)
+    elif mode == "silver":
+        if snapshot_dir:
+            silver = panel_files.long_panel(panel_files.read_snapshot_file(spark, snapshot_dir, "silver", snapshot_name))
+        else:
+            silver = lake.read_snapshot(spark, root, "silver")
+    else:
+        raise ValueError(f"mode must be 'full' or 'silver', not {mode!r}")
+    silver = silver.select("symbol", "date", "value")
     basic = ft.basic_features(silver)
-    silver_names = {r[0] for r in silver.select("symbol").distinct().collect()}
-    domain, dplan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(silver_names))
-    store = (
-        silver.select("symbol", "date", "value")
-        .unionByName(basic.select("symbol", "date", "value"))
-        .unionByName(domain)
-        .where(F.col("value").isNotNull() & ~F.isnan("value"))
-        .select("date", "symbol", "value")
-    )
+    parts = [silver, basic.select("symbol", "date", "value")]
+    domain_names: list[str] = []
+    if domain:
+        silver_names = {r[0] for r in silver.select("symbol").distinct().collect()}
+        dom, dplan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(silver_names))
+        parts.append(dom.select("symbol", "date", "value"))
+        domain_names = [f.name for f in dplan.run]
+    store = parts[0]
+    for part in parts[1:]:
+        store = store.unionByName(part)
+    store = store.where(F.col("value").isNotNull() & ~F.isnan("value")).select("date", "symbol", "value")
     path = os.path.join(root, "feature_store")
     lake.overwrite(store.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date"), path)
-    meta = _metadata(spark, folder, silver, [f.name for f in dplan.run])
+    meta = _metadata(spark, folder, silver, domain_names)
     meta_path = os.path.join(root, "feature_metadata")
     lake.overwrite(meta, meta_path)
     stored = spark.read.parquet(path)
@@ -268,6 +292,11 @@ def feature_store_build_job(spark: SparkSession, folder: str, root: str | None =
     return stored.orderBy("symbol", "date")
 
 
+def feature_store_build_job(spark: SparkSession, folder: str, root: str | None = None, export: bool = True) -> DataFrame:
+    """Silver panel, basic and domain features into the long feature store (the ``full`` pipeline)."""
+    return feature_pipeline(spark, folder, "full", True, root, export)
+
+
 def _metadata(spark: SparkSession, folder: str, silver: DataFrame, domain_names: list[str]) -> DataFrame:
     lo, hi = calendar_bounds(silver)
     catalog = with_file_order(normalise_catalog(Landed(spark, folder).series_catalog))
