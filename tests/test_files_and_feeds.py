@@ -284,3 +284,20 @@ def test_feature_pipeline_from_wide_silver_snapshot(spark, small, workdir):
     assert diff.count() == 0
     with pytest.raises(ValueError):
         fj.feature_pipeline(spark, small, mode="bronze", root=os.path.join(workdir, "lake"))
+
+
+def test_scan_pushes_equality_filters(spark, small):
+    from tidemark.sources.tables import scan
+
+    df = scan(spark, small, "single_obs", {"series_id": "GDP"})
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(series_id,GDP)" in plan
+    assert df.count() == read_table(spark, small, "single_obs").where(F.col("series_id") == "GDP").count() > 0
+
+
+def test_source_filter_ignores_case(spark):
+    from tidemark.sources.tables import source_filter
+
+    df = spark.createDataFrame([("FRED",), ("eia ",), ("occ",), (None,)], "source string")
+    assert sorted(r[0] for r in source_filter(df, allow=["fred", "EIA"]).collect()) == ["FRED", "eia "]
+    assert sorted(str(r[0]) for r in source_filter(df, deny=["OCC"]).collect()) == ["FRED", "None", "eia "]

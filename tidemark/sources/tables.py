@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SINGLE_OBS = T.StructType([
@@ -145,3 +146,25 @@ class Landed:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+
+def scan(spark: SparkSession, folder: str, name: str, filters: dict | None = None) -> DataFrame:
+    """Landed table ``name`` with ANDed equality ``filters`` (column -> value) sitting on the scan.
+
+    The predicates are plain comparisons on the declared columns, so the
+    Parquet reader receives them as pushed filters.
+    """
+    df = read_table(spark, folder, name)
+    for col, value in (filters or {}).items():
+        df = df.where(F.col(col).isNull() if value is None else F.col(col) == F.lit(value))
+    return df
+
+
+def source_filter(df: DataFrame, allow=None, deny=None, column: str = "source") -> DataFrame:
+    """Keep rows whose ``column`` is in ``allow`` and not in ``deny``, both compared ignoring case and blanks."""
+    src = F.lower(F.trim(F.col(column)))
+    if allow:
+        df = df.where(src.isin([a.strip().lower() for a in allow]))
+    if deny:
+        df = df.where(~src.isin([d.strip().lower() for d in deny]) | F.col(column).isNull())
+    return df
