@@ -12,12 +12,22 @@ their magnitude, and so the cancellation error, small.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.operators.savgol import SavgolSpec, savgol_long
+from tidemark.operators.savgol import savgol
+
+# The grouped-map functions are shipped to Python workers by value, so
+# executors need only NumPy and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 YEAR_ROWS = 365
 
@@ -132,27 +142,90 @@ def with_moving_means(
     return interpolate_interior(out, list(windows), key) if fill else out
 
 
+def _interior_fill(x: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Linear fill of interior NaN by day number; ends stay NaN (the array twin of :func:`interpolate_interior`)."""
+    ok = ~np.isnan(x)
+    if ok.all() or not ok.any():
+        return x
+    idx = np.flatnonzero(ok)
+    lo, hi = idx[0], idx[-1] + 1
+    out = x.copy()
+    out[lo:hi] = np.interp(days[lo:hi], days[ok], x[ok])
+    return out
+
+
+def _growth(y: np.ndarray, n: int) -> np.ndarray:
+    """``(y / y[i - n] - 1) * 100`` by rows; NaN without a base or on a zero base."""
+    out = np.full(len(y), np.nan)
+    if n < len(y):
+        base = y[:-n]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g = (y[n:] / base - 1.0) * 100.0
+        g[base == 0] = np.nan
+        out[n:] = g
+    return out
+
+
+def _trailing_mean(y: np.ndarray, n: int) -> np.ndarray:
+    """Mean of the non-NaN values among the current and previous ``n - 1`` rows.
+
+    NaN everywhere when the series has fewer than ``n`` values; running sums
+    of deviations from the series mean, as in :func:`with_moving_means`.
+    """
+    ok = ~np.isnan(y)
+    if ok.sum() < n:
+        return np.full(len(y), np.nan)
+    ref = y[ok].mean()
+    cs = np.cumsum(np.where(ok, y - ref, 0.0))
+    cc = np.cumsum(ok)
+    s = cs.copy()
+    c = cc.astype("float64")
+    s[n:] -= cs[:-n]
+    c[n:] -= cc[:-n]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(c > 0, ref + s / c, np.nan)
+
+
+def _feature_table(table: pa.Table, key: str) -> pa.Table:
+    """All ten basic features of one series (an Arrow table), one row per day."""
+    t = table.take(pc.sort_indices(table, sort_keys=[("date", "ascending")]))
+    y = t.column("value").to_numpy(zero_copy_only=False).astype("float64")
+    days = pc.cast(t.column("date"), pa.int32()).to_numpy(zero_copy_only=False).astype("float64")
+    cols: dict[str, np.ndarray] = {}
+    for name, years in YOY_FEATURES.items():
+        cols[name] = _growth(y, years * YEAR_ROWS)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cols["Log"] = _interior_fill(np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan), days)
+    for name, n in MVA_FEATURES.items():
+        cols[name] = _interior_fill(_trailing_mean(y, n), days)
+    for name, (window, deriv) in SMOOTH_FEATURES.items():
+        cols[name] = savgol(y, window, 3, deriv)
+    arrays = [t.column(key), t.column("date")] + [pa.array(cols[n], type=pa.float64(), from_pandas=True) for n in BASIC_FEATURES]
+    return pa.Table.from_arrays(arrays, names=[key, "date", *BASIC_FEATURES])
+
+
 def basic_features(panel: DataFrame, key: str = "symbol") -> DataFrame:
     """The ten standard features of every series, long: ``(symbol, base, feature, date, value)``.
 
-    Growth rates, log and moving means are native window expressions over one
-    sort per direction; the three smoothing features come from one grouped
-    map.  Both halves emit long rows and are unioned, so nothing is joined
-    back, and both keep the ``symbol`` partitioning of the panel.
+    One grouped map per series (Arrow batches, NumPy inside) computes all ten
+    columns: the smoothing needs the whole ordered series anyway, and the
+    growth rates, log and moving means are shifts and running sums over the
+    same arrays, so one pass replaces a chain of window sorts.  A group is one
+    series, bounded by the calendar.  The JVM then unpivots the ten columns
+    into long rows.  The same definitions as native window expressions are
+    :func:`with_yoy`, :func:`with_log` and :func:`with_moving_means`.
     """
-    lags = {name: yrs * YEAR_ROWS for name, yrs in YOY_FEATURES.items()}
-    native = with_yoy(panel, lags, key=key)
-    native = native.withColumn("Log", positive_log(F.col("value")))
-    native = with_moving_means(native, MVA_FEATURES, key=key, fill=False)
-    native = interpolate_interior(native, ["Log", *MVA_FEATURES], key)
-    native_names = [*YOY_FEATURES, "Log", *MVA_FEATURES]
-    long_native = native.select(F.col(key).alias("base"), "date", *native_names).unpivot(
-        ["base", "date"], native_names, "feature", "value"
+    base = panel.select(key, "date", "value")
+    schema = T.StructType(
+        [base.schema[key], base.schema["date"]] + [T.StructField(n, T.DoubleType()) for n in BASIC_FEATURES]
     )
-    specs = [SavgolSpec(name, window, deriv) for name, (window, deriv) in SMOOTH_FEATURES.items()]
-    smooth = savgol_long(panel, specs, key=key).withColumnRenamed(key, "base")
-    both = long_native.unionByName(smooth)
-    return both.select(
+
+    def run(table: pa.Table) -> pa.Table:
+        return _feature_table(table, key)
+
+    wide = base.groupBy(key).applyInArrow(run, schema)
+    long = wide.withColumnRenamed(key, "base").unpivot(["base", "date"], list(BASIC_FEATURES), "feature", "value")
+    return long.select(
         F.concat(F.col("base"), F.lit("_"), F.col("feature")).alias("symbol"),
         "base",
         "feature",
