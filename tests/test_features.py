@@ -97,3 +97,18 @@ def test_savgol_degenerate_series():
     # Three points cannot hold a cubic: the filled series comes back, even for a derivative.
     assert savgol(np.array([1.0, np.nan, 3.0]), 15, 3, 1).tolist() == [1.0, 2.0, 3.0]
     assert not math.isnan(savgol(np.array([1.0, 2.0, 4.0, 8.0, 16.0]), 15)[0])
+
+
+def test_crossover_is_zero_over_flat_stretches(spark):
+    """A flat start gives equal means (signal 0); a steady rise puts the short mean above the long one."""
+    from tidemark.operators import equity
+
+    start = dt.date(2001, 1, 1)
+    # A made-up price that repeats a value with no short binary form, then climbs.
+    rows = [("P", start + dt.timedelta(days=i), 45.43 if i < 400 else 45.43 + 0.1 * (i - 399)) for i in range(700)]
+    panel = spark.createDataFrame(rows, "symbol string, date date, value double")
+    out = {r.date: r for r in equity.ma_crossover(panel, "P").collect()}
+    flat = [out[start + dt.timedelta(days=i)].signal for i in range(250, 400)]
+    rising = [out[start + dt.timedelta(days=i)].signal for i in range(460, 700)]
+    assert set(flat) == {0}
+    assert set(rising) == {1}
