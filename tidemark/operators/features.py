@@ -8,6 +8,12 @@ Moving means use running sums rather than sliding frames: Spark re-aggregates
 a sliding frame for every row (O(n * N)), while the difference of two running
 sums is O(n).  The sums run over deviations from the series mean, which keeps
 their magnitude, and so the cancellation error, small.
+
+Each feature exists twice with the same definition: as native window
+expressions (``with_yoy``, ``with_log``, ``with_moving_means``), for jobs
+that want one feature, and inside :func:`basic_features`, which computes all
+ten in one grouped map per series because the smoothing needs that pass
+anyway.  The tests hold the two to the same values.
 """
 
 from __future__ import annotations
