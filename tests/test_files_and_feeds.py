@@ -301,3 +301,27 @@ def test_source_filter_ignores_case(spark):
     df = spark.createDataFrame([("FRED",), ("eia ",), ("occ",), (None,)], "source string")
     assert sorted(r[0] for r in source_filter(df, allow=["fred", "EIA"]).collect()) == ["FRED", "eia "]
     assert sorted(str(r[0]) for r in source_filter(df, deny=["OCC"]).collect()) == ["FRED", "None", "eia "]
+
+
+def test_feature_store_from_staging_holds_silver_basic_and_domain(spark, small, workdir):
+    """The full pipeline stores the silver snapshot, its basic features and the domain features, without gaps."""
+    from tidemark.operators import features as ft
+    from tidemark.plans import feature_jobs as fj
+    from tidemark.sources import lake
+
+    root = os.path.join(workdir, "lake")
+    store = fj.feature_store_build_job(spark, small, root=root, export=False)
+    silver = lake.read_snapshot(spark, root, "silver")
+    assert store.where(F.col("value").isNull() | F.isnan("value")).count() == 0
+    keyed = store.groupBy("symbol", "date").count()
+    assert keyed.where(F.col("count") > 1).count() == 0
+    silver_vals = silver.where(F.col("value").isNotNull()).select("symbol", "date", "value")
+    assert silver_vals.exceptAll(store.select("symbol", "date", "value")).count() == 0
+    basic = ft.basic_features(silver).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    assert basic.select("symbol", "date").exceptAll(store.select("symbol", "date")).count() == 0
+    rest = store.select("symbol").distinct().exceptAll(silver.select("symbol").distinct()).exceptAll(
+        basic.select("symbol").distinct()
+    )
+    assert rest.count() > 0  # domain features
+    meta = spark.read.parquet(os.path.join(root, "feature_metadata"))
+    assert meta.count() > 0
