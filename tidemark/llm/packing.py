@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
+from array import array
 from collections.abc import Iterator
+from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,44 +25,45 @@ END_ID = 1
 #: Input partitions whose leftover windows one task merges.
 MERGED_PARTITIONS = 64
 #: Words whose ids a Python process remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _PIECE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
+#: How byte-level vocabularies of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    The byte-level vocabulary never joins characters across a single blank
-    between two words, so a text whose blanks all stand alone is the sum of its
-    words, and words are looked up.  Any other text is encoded as a whole.
+    ``path`` is a rank file: a token in base64 and its id on each line.  The
+    split never joins characters across a single blank between two words, so a
+    text whose blanks all stand alone is the sum of its words, and words are
+    looked up.  Any other text is encoded as a whole.  Strings that look like
+    special tokens are ordinary text.
     """
 
     def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.ranks.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
         first, *rest = text.split(" ")
         unknown = {w for w in rest if w not in self.words}
         if not first or first[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in unknown):
-            return self._encode([text])[0]
+            return self._encode(text)
         if len(self.words) + len(unknown) > REMEMBERED_WORDS:
             self.words.clear()
             unknown = set(rest)
-        if unknown:
-            self.words.update(zip(unknown, self._encode([f" {w}" for w in unknown]), strict=True))
-        return self._encode([first])[0] + b"".join(map(self.words.__getitem__, rest))
+        self.words.update((w, self._encode(f" {w}")) for w in unknown)
+        return self._encode(first) + b"".join(map(self.words.__getitem__, rest))
 
 
 _encoders: dict[str, Encoder] = {}
@@ -121,7 +125,7 @@ def _table(pieces: list[tuple], **more: pa.Array) -> pa.RecordBatch:
 def _pack_partition(path: str, size: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        windows, coder, end = Windows(size, most, part << 32), encoder(path), np.asarray([END_ID], "<u4").tobytes()
+        windows, coder, end = Windows(size, most, part << 32), encoder(path), array("I", [END_ID]).tobytes()
 
         def flush(pieces: list[tuple], is_open: bool) -> pa.RecordBatch:
             n = len(pieces)
@@ -160,7 +164,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
-    A document is its token ids, by the vocabulary file ``tokenizer``, and an
+    A document is its token ids, by the rank file ``tokenizer``, and an
     end id.  Each partition packs its documents as they come and keeps
     ``open_windows`` windows open.  What is still open at its end is merged with
     the leftovers of up to 63 other partitions, so that only one window of such
@@ -189,7 +193,7 @@ def pack_documents(
 
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed, with a checksum of each piece's ids.  The vocabulary lies in ``TOKENIZER_DIR``."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(documents(spark, folder), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
