@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import os
 import re
@@ -22,8 +23,10 @@ SAMPLE_DOCS = 6000
 LEAST_PRECISION, LEAST_DOCS = 0.8, 5
 #: Most lexicon voters, and most features of the classifier.
 VOTERS, FEATURES = 400, 5000
+#: Standard deviations by which a feature's toxic share has to differ from that of all documents.
+LEAST_APART = 5
 #: Pull of the classifier's weights towards 0.
-L2 = 3e-4
+L2 = 3e-5
 #: Lengths of the word beginnings that count as entries of their own, written with a final ``*``.
 STEMS = (4, 5, 6)
 #: Score from which a document counts as toxic.
@@ -60,12 +63,12 @@ def lexicon(docs: list[set[str]], toxic: np.ndarray) -> list[str]:
 
     An entry needs so many toxic documents that chance would hardly produce one
     such entry among all those seen; known insults need one.  Copies must not add up to that, so
-    documents with the same least word hash count once.  Of the forms of one
+    documents whose three least word hashes agree count once.  Of the forms of one
     word, the one stays that finds most toxic documents and fewest others.
     """
     seen, bad, families = Counter(), Counter(), set()
     for found, label in zip(docs, toxic, strict=True):
-        family = min((zlib.crc32(e.encode()) for e in found), default=0)
+        family = tuple(heapq.nsmallest(3, (zlib.crc32(e.encode()) for e in found if e[-1] != "*")))
         if (family, label) in families:
             continue
         families.add((family, label))
@@ -140,9 +143,10 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         if b > 0.01:
             for e in found:
                 mass[e] += b
-    lift = {e: abs(math.log((mass[e] + 0.5) / (n - mass[e] + 0.5) / (belief.sum() + 0.5) * ((1 - belief).sum() + 0.5))) for e, n in seen.items() if n >= LEAST_DOCS}
-    features = {e: k for k, e in enumerate(sorted(lift, key=lambda e: (-lift[e] * math.sqrt(seen[e]), e))[:FEATURES])}
-    rows = np.concatenate([np.full(len(f & features.keys()), k) for k, f in enumerate(docs)]).astype(int)
+    share = min(max(belief.mean(), 1e-6), 1 - 1e-6)
+    apart = {e: abs(mass[e] - n * share) / math.sqrt(n * share * (1 - share)) for e, n in seen.items() if n >= LEAST_DOCS}
+    features = {e: k for k, e in enumerate(sorted((e for e, z in apart.items() if z >= LEAST_APART), key=lambda e: (-apart[e], e))[:FEATURES])}
+    rows = np.asarray([k for k, f in enumerate(docs) for _ in f & features.keys()], int)
     cols = np.asarray([features[e] for f in docs for e in f & features.keys()], int)
     weights, bias = np.zeros(len(features)), 0.0
     mean, square = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
