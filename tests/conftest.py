@@ -89,8 +89,8 @@ def mismatches(con, key=None, rel=1e-7, abs_=1e-6):
             if c in nums:
                 x, y = f'CAST(a."{c}" AS DOUBLE)', f'CAST(e."{c}" AS DOUBLE)'
                 checks.append(
-                    f"NOT ((({x} IS NULL OR isnan({x})) AND ({y} IS NULL OR isnan({y}))) OR "
-                    f"abs({x} - {y}) <= {abs_} + {rel} * abs({y}))"
+                    f"NOT (COALESCE(isnan({x}), TRUE) AND COALESCE(isnan({y}), TRUE) OR "
+                    f"COALESCE(abs({x} - {y}) <= {abs_} + {rel} * abs({y}), FALSE))"
                 )
             else:
                 checks.append(f'a."{c}" IS DISTINCT FROM e."{c}"')

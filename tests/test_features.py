@@ -27,9 +27,10 @@ def _assert_same(basic, native):
     names = [*ft.YOY_FEATURES, "Log", *ft.MVA_FEATURES]
     long = native.unpivot(["symbol", "date"], names, "feature", "value").withColumnRenamed("symbol", "base")
     got = basic.where(F.col("feature").isin(names)).select("base", "feature", "date", "value")
-    j = got.alias("a").join(long.alias("e"), ["base", "feature", "date"], "full")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"e.{k}")) for k in ("base", "feature", "date")]
+    j = got.alias("a").join(long.alias("e"), same, "full")
     a, e = F.col("a.value"), F.col("e.value")
-    bad = j.where(~((a.isNull() & e.isNull()) | (F.abs(a - e) <= 1e-9 + 1e-9 * F.abs(e))))
+    bad = j.where(~((a.isNull() & e.isNull()) | F.coalesce(F.abs(a - e) <= 1e-9 + 1e-9 * F.abs(e), F.lit(False))))
     assert bad.count() == 0, bad.limit(5).collect()
     assert got.count() == long.count()
 

@@ -106,7 +106,9 @@ def observed_grid(dedup: DataFrame) -> DataFrame:
     """
     dates = dedup.select(F.sort_array(F.collect_set("date"))).scalar()
     grid = dedup.select("symbol").distinct().select("symbol", F.explode(dates).alias("date"))
-    return grid.join(dedup.select("symbol", "date", "value"), ["symbol", "date"], "left")
+    known = dedup.select(F.col("symbol").alias("__symbol"), F.col("date").alias("__date"), "value")
+    same = grid["symbol"].eqNullSafe(known["__symbol"]) & (grid["date"] == known["__date"])
+    return grid.join(known, same, "left").select("symbol", "date", "value")
 
 
 def fill_both_directions(df: DataFrame, col: str, key: str = "symbol") -> DataFrame:

@@ -86,21 +86,9 @@ def ratio_filled(panel: DataFrame, numerator: str = "^GSPC_close", denominator:
     return fill_ratio(ratio_series(panel, numerator, denominator)).select("date", F.col("value").alias("ratio"))
 
 
-# Spreads smaller than this fraction of the mean's size are rounding noise of
-# the running sums behind moving means, and count as zero (no crossover).
-SPREAD_TOLERANCE = 1e-9
-
-
-def crossover_signal(spread: Column, scale: Column) -> Column:
-    """1 when ``spread`` is above zero by more than rounding noise of ``scale``, else 0; null without a spread.
-
-    Over a flat stretch both means equal the same constant, so the spread is
-    zero; the tolerance keeps last-bit differences of the two running means
-    from reading as a crossover.
-    """
-    return F.when(spread.isNull(), F.lit(None)).when(
-        spread > F.lit(SPREAD_TOLERANCE) * F.abs(scale), F.lit(1)
-    ).otherwise(F.lit(0))
+def crossover_signal(spread: Column) -> Column:
+    """1 when ``spread`` is above zero, else 0; null without a spread."""
+    return F.when(spread.isNotNull(), (spread > 0).cast("int"))
 
 
 def ma_crossover(panel: DataFrame, symbol: str = "^GSPC_open") -> DataFrame:
@@ -111,5 +99,5 @@ def ma_crossover(panel: DataFrame, symbol: str = "^GSPC_open") -> DataFrame:
         "date",
         (F.lit(100.0) * F.try_divide(F.col("value"), F.col("mva200"))).alias("norm"),
         spread.alias("spread"),
-        crossover_signal(spread, F.col("mva200")).cast("int").alias("signal"),
+        crossover_signal(spread).alias("signal"),
     )

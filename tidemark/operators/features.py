@@ -122,7 +122,8 @@ def with_moving_means(
     """Add trailing means over the current and previous ``N - 1`` rows (partial frames allowed).
 
     A column is null on every row of a series with fewer than ``N`` non-null
-    values in total.  With ``fill``, interior gaps are then interpolated.
+    values in total.  Where all rows of a frame are equal the mean is that very
+    value, free of rounding.  With ``fill``, interior gaps are then interpolated.
     """
     windows = windows or {"mva365": 365, "mva200": 200, "mva050": 50}
     w = _w(key)
@@ -137,14 +138,18 @@ def with_moving_means(
     staged = staged.withColumns({
         "__cs": F.sum(x - F.col("__ref")).over(run),
         "__cc": F.count(x).over(run),
+        "__row": F.row_number().over(w),
+        "__new": ~x.eqNullSafe(F.lag(x).over(w)),
     })
+    staged = staged.withColumn("__since", F.coalesce(F.max(F.when(F.col("__new"), F.col("__row"))).over(run), F.lit(1)))
     means = {}
     for name, n in windows.items():
         s = F.col("__cs") - F.coalesce(F.lag("__cs", n).over(w), F.lit(0.0))
         c = F.col("__cc") - F.coalesce(F.lag("__cc", n).over(w), F.lit(0))
         mean = F.when(c > 0, F.col("__ref") + F.coalesce(s, F.lit(0.0)) / c)
-        means[name] = F.when(F.col("__n") >= n, mean)
-    out = staged.withColumns(means).drop("__ref", "__n", "__cs", "__cc")
+        flat = x.isNotNull() & (F.col("__since") <= F.greatest(F.lit(1), F.col("__row") - (n - 1)))
+        means[name] = F.when(F.col("__n") >= n, F.when(flat, x).otherwise(mean))
+    out = staged.withColumns(means).drop("__ref", "__n", "__cs", "__cc", "__row", "__new", "__since")
     return interpolate_interior(out, list(windows), key) if fill else out
 
 
@@ -176,7 +181,8 @@ def _trailing_mean(y: np.ndarray, n: int) -> np.ndarray:
     """Mean of the non-NaN values among the current and previous ``n - 1`` rows.
 
     NaN everywhere when the series has fewer than ``n`` values; running sums
-    of deviations from the series mean, as in :func:`with_moving_means`.
+    of deviations from the series mean, and the value itself where all rows of
+    the frame are equal, as in :func:`with_moving_means`.
     """
     ok = ~np.isnan(y)
     if ok.sum() < n:
@@ -189,7 +195,10 @@ def _trailing_mean(y: np.ndarray, n: int) -> np.ndarray:
     s[n:] -= cs[:-n]
     c[n:] -= cc[:-n]
     with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(c > 0, ref + s / c, np.nan)
+        mean = np.where(c > 0, ref + s / c, np.nan)
+    rows = np.arange(len(y))
+    since = np.maximum.accumulate(np.where(np.diff(y, prepend=np.nan) != 0, rows, 0))
+    return np.where(ok & (since <= np.maximum(0, rows - (n - 1))), y, mean)
 
 
 def _feature_table(table: pa.Table, key: str) -> pa.Table:

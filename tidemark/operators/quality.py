@@ -83,8 +83,8 @@ def load_summary(staged: Mapping[str, tuple[DataFrame, str]], catalog: DataFrame
 
     ``staged`` maps a table name to ``(rows, identifier column)``; rows carry
     a ``source`` column (already trimmed and lower-cased).  ``with_data``
-    counts distinct catalog symbols of the source found among that source's
-    identifiers; ``without_data`` the rest.
+    counts distinct catalog symbols of the source that occur in staging, under
+    whatever source; ``without_data`` the rest.
     """
     parts = None
     for _, (rows, key) in staged.items():
@@ -96,11 +96,11 @@ def load_summary(staged: Mapping[str, tuple[DataFrame, str]], catalog: DataFrame
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    ids = parts.select("source", "identifier").where(F.col("identifier").isNotNull()).distinct()
+    ids = parts.select("identifier").where(F.col("identifier").isNotNull()).distinct()
     cat = catalog.select(F.coalesce(norm_source(F.col("source")), F.lit("")).alias("source"), F.col("symbol").alias("identifier")).where(
         F.col("identifier").isNotNull()
     ).distinct()
-    cov = cat.join(ids.withColumn("__has", F.lit(1)), ["source", "identifier"], "left").groupBy("source").agg(
+    cov = cat.join(ids.withColumn("__has", F.lit(1)), "identifier", "left").groupBy("source").agg(
         F.count_if(F.col("__has").isNotNull()).alias("with_data"),
         F.count_if(F.col("__has").isNull()).alias("without_data"),
     )
@@ -142,7 +142,8 @@ def missing_months(metrics: DataFrame, as_of: dt.date | str, mode: str = "all",
     sources = src.select("source").distinct()
     present = src.where(F.col("date").isNotNull()).select("source", F.trunc("date", "month").alias("month")).distinct()
     expected = sources.select("source", F.explode(month_range(lo, as_of_m)).alias("month"))
-    return expected.join(present, ["source", "month"], "left_anti")
+    found = expected["source"].eqNullSafe(present["source"]) & (expected["month"] == present["month"])
+    return expected.join(present, found, "left_anti")
 
 
 def coverage_decision(metrics: DataFrame, as_of: dt.date | str, since: dt.date | str = dt.date(2008, 1, 1), max_missing: int = 3) -> DataFrame:
@@ -153,7 +154,7 @@ def coverage_decision(metrics: DataFrame, as_of: dt.date | str, since: dt.date |
     src = metrics.select(norm_source(F.col("source")).alias("source"), "date")
     dated = src.groupBy("source").agg(F.count("date").alias("__dated"))
     miss = missing_months(metrics, as_of, "all", since).groupBy("source").agg(F.count(F.lit(1)).alias("__missing"))
-    j = dated.join(miss, "source", "left")
+    j = dated.join(miss, dated["source"].eqNullSafe(miss["source"]), "left").drop(miss["source"])
     missing = F.coalesce(F.col("__missing"), F.lit(0)).cast("long")
     return j.select(
         "source",
@@ -183,7 +184,7 @@ def frequency_profile(obs: DataFrame) -> DataFrame:
     wg = Window.partitionBy("symbol").orderBy("gap")
     ranked = gaps.select("symbol", "gap", (F.row_number().over(wg) - 1).alias("__i"), F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("__n"))
     med = ranked.where(F.col("__i") == F.floor((F.col("__n") - 1) / 2)).select("symbol", F.col("gap").cast("int").alias("median_gap"))
-    j = counts.join(med, "symbol", "left")
+    j = counts.join(med, counts["symbol"].eqNullSafe(med["symbol"]), "left").drop(med["symbol"])
     g = F.col("median_gap")
     freq = (
         F.when(g <= 3, "daily").when(g <= 8, "weekly").when(g <= 31, "monthly").when(g <= 92, "quarterly").otherwise("annual")

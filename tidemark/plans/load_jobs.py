@@ -244,9 +244,13 @@ def ingest_metric_feed_job(spark: SparkSession, folder: str, root: str | None =
 
 
 def staging_refresh_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Full refresh of all staging tables and the catalog; one long view of the result."""
+    """Full refresh of all staging tables and the catalog; one long view of the result.
+
+    By default the refreshed tables have a folder of their own, beside those of
+    the incremental loads.
+    """
     t = Landed(spark, folder)
-    root = _root(spark, folder, root)
+    root = root or os.path.join(_root(spark, folder, None), "refresh")
     single = ingest.refresh_feed(spark, t.single_obs, ingest.SINGLE, root)
     bars = ingest.refresh_feed(spark, t.bar_obs, ingest.BARS, root)
     metrics = ingest.refresh_feed(spark, t.metric_obs, ingest.METRICS, root)

@@ -9,13 +9,13 @@ staging rows leave, and commit them as one staging partition.
 State: the per-series marks are the greatest committed staged date of each
 series, so they live in the staging table itself (shared storage) and no
 state store or event-time watermark is involved.  Exactly-once: the stream
-checkpoint records which files each micro-batch read; a micro-batch that is
-replayed after a failure skips landed batches already in the commit log and
-rewrites a half-written commit partition in place, so no row is kept twice.
+checkpoint records which files each micro-batch read, and each micro-batch is
+one commit under its own number; one that is replayed after a failure rewrites
+its partition in place, so no row is kept twice.
 
-A landed batch is expected to arrive whole within one trigger (one file per
-batch, or all its files together); batches inside one micro-batch are still
-applied in load order.
+Files are expected in load order.  A landed batch may be spread over several
+triggers: its later rows are measured against earlier batches only, as if it
+had arrived whole.  Validation judges each part by itself.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def run_single_feed_stream(
     def load(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            ingest.ingest_feed(spark, batch, ingest.SINGLE, paths["root"])
+            ingest.ingest_feed(spark, batch, ingest.SINGLE, paths["root"], part=epoch_id)
         finally:
             batch.unpersist()
 
