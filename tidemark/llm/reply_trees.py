@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[]\\*)\\(?={CONTROLS})", "$1")
 
 
+def _all_ends(levels: list[DataFrame]) -> DataFrame:
+    """The messages that have reached their root, from whichever table."""
+    return reduce(DataFrame.unionByName, [level.where("up is null") for level in levels])
+
+
 def _ancestors(messages: DataFrame) -> list[DataFrame]:
     """Tables ``(tree_id, node_id, up, steps, total)``: in the kth, ``up`` is the ancestor 2**k steps up.
 
     Each comes from a self-join of the one before, so a tree takes as many
     joins as the logarithm of its depth.  ``steps`` and ``total`` count the
-    messages below ``up`` and add their scores.  The last table has reached
-    every root; an ancestor left in it is part of a loop.
+    messages below ``up`` and add their scores.  Messages that have reached
+    their root are not in later tables; an ancestor left in the last one is part
+    of a loop.
     """
     parents = messages.select("tree_id", F.col("node_id").alias("parent_id"), F.col("node_id").alias("up"))
     level = messages.join(parents, ["tree_id", "parent_id"], "left").select(
@@ -38,8 +46,8 @@ def _ancestors(messages: DataFrame) -> list[DataFrame]:
     )
     levels, most = [stored(level)], messages.count()
     while 1 << (len(levels) - 1) <= most and not levels[-1].where("up is not null").isEmpty():
-        low = levels[-1]
-        high = low.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("total").alias("added"))
+        low = levels[-1].where("up is not null")
+        high = _all_ends(levels).unionByName(low).select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), F.col("total").alias("added"))
         levels.append(
             stored(
                 low.join(high, ["tree_id", "up"], "left").select(
@@ -65,7 +73,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     levels = _ancestors(messages)
     replied = messages.select("tree_id", F.col("parent_id").alias("node_id")).where("node_id is not null")
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "node_id"))
-    leaves = levels[-1].where("up is null").join(replied, ["tree_id", "node_id"], "left_anti").withColumn("branch", rank).where(F.col("branch") <= branches)
+    leaves = _all_ends(levels).join(replied, ["tree_id", "node_id"], "left_anti").withColumn("branch", rank).where(F.col("branch") <= branches)
     paths = leaves.select("tree_id", F.col("node_id").alias("leaf_id"), "branch", "node_id", F.lit(0).cast("long").alias("below"))
     for k in reversed(range(len(levels))):
         ups = levels[k].where("up is not null").select("tree_id", "node_id", "up")
