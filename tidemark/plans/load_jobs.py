@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tidemark.operators.align import calendar_bounds
 from tidemark.operators.observations import DEFAULT_START, start_filter, unify_sources
 from tidemark.operators.panel import FLAG_SYMBOLS, panel_observations
 from tidemark.plans import ingest
+from tidemark.plans.file_jobs import load_file_feeds
 from tidemark.sources import catalog as cat
 from tidemark.sources import lake
 from tidemark.sources.tables import SCHEMAS, Landed, read_table, table_exists
@@ -262,9 +264,13 @@ def staging_refresh_job(spark: SparkSession, folder: str, root: str | None = Non
     )
 
 
-def daily_update_run_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def daily_update_run_job(
+    spark: SparkSession, folder: str, root: str | None = None, file_sources: Iterable[str] | None = None
+) -> DataFrame:
     """The scheduled run: incremental loads, silver panel, feature store, per-source summary.
 
+    Workbooks and volume pages load after the landed metric rows;
+    ``file_sources`` chooses among their sources (default: all).
     The panel and the store are rebuilt from staging, since a new point
     changes the fills of earlier days.  Returns the load summary of staging.
     """
@@ -274,6 +280,7 @@ def daily_update_run_job(spark: SparkSession, folder: str, root: str | None = No
     root = _root(spark, folder, root)
     for landed, feed in ((t.single_obs, ingest.SINGLE), (t.bar_obs, ingest.BARS), (t.metric_obs, ingest.METRICS)):
         ingest.ingest_feed(spark, landed, feed, root)
+    load_file_feeds(spark, folder, root, file_sources)
     ingest.refresh_catalog(spark, t.series_catalog, root)
     staged_folder = ingest.staging_dir(root)
     feature_store_build_job(spark, staged_folder, root=os.path.join(root, "serving"), export=False)

@@ -69,6 +69,13 @@ SERIES_CATALOG = T.StructType([
     T.StructField("series_end", T.StringType()),
 ])
 
+FEED_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS = {
     "single_obs": SINGLE_OBS,
     "bar_obs": BAR_OBS,
@@ -76,6 +83,7 @@ SCHEMAS = {
     "sheet_cells": SHEET_CELLS,
     "feed_pages": FEED_PAGES,
     "series_catalog": SERIES_CATALOG,
+    "feed_files": FEED_FILES,
 }
 
 # Staging tables hold what the ingest jobs accepted; the columns a load writes.
