@@ -76,6 +76,20 @@ FEED_FILES = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+WORKBOOK_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+PANEL_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS = {
     "single_obs": SINGLE_OBS,
     "bar_obs": BAR_OBS,
@@ -84,6 +98,8 @@ SCHEMAS = {
     "feed_pages": FEED_PAGES,
     "series_catalog": SERIES_CATALOG,
     "feed_files": FEED_FILES,
+    "workbook_files": WORKBOOK_FILES,
+    "panel_files": PANEL_FILES,
 }
 
 # Staging tables hold what the ingest jobs accepted; the columns a load writes.

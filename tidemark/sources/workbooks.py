@@ -16,6 +16,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
@@ -30,6 +31,9 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
+#: What decoding raises for a file that is cut short, damaged or no workbook at all.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, NotImplementedError)
+
 
 def column_index(letters: str) -> int:
     """0-based column number of spreadsheet column letters (``A`` is 0, ``AA`` is 26)."""
@@ -40,8 +44,8 @@ def column_index(letters: str) -> int:
 
 
 def _text_of(node: ET.Element) -> str:
-    """Concatenated text of the ``t`` elements below ``node`` (plain or rich text)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """The whole text of ``node``, plain or in formatted runs; reading aids beside it are left out."""
+    return "".join(t.text or "" for path in ("t", "r/t") for t in node.iterfind(path, {"": _MAIN[1:-1]}))
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
@@ -79,8 +83,8 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     return v.text
 
 
-def decode_xlsx(content: bytes, sheets: Sequence[str | int] | None = None) -> Iterator[tuple[str, int, int, str]]:
-    """Yield ``(sheet, row, col, text)`` for every non-empty cell of the chosen sheets.
+def decode_xlsx(content: bytes, sheets: Sequence[str | int] | None = None) -> Iterator[tuple[str, int, int, str | None]]:
+    """Yield ``(sheet, row, col, text)`` for every cell of the chosen sheets; a blank cell has no text.
 
     ``sheets`` picks sheets by name or 0-based position; all when ``None``.
     Numbers keep their stored text (dates stay spreadsheet day numbers);
@@ -103,9 +107,7 @@ def decode_xlsx(content: bytes, sheets: Sequence[str | int] | None = None) -> It
                     for c in el.iter(f"{_MAIN}c"):
                         m = _REF.match(c.get("r", ""))
                         col = column_index(m.group(1)) if m else next_col
-                        text = _cell_text(c, shared)
-                        if text is not None and text != "":
-                            yield name, r, col, text
+                        yield name, r, col, _cell_text(c, shared) or None
                         next_col = col + 1
                     next_row = r + 1
                     el.clear()
@@ -141,12 +143,32 @@ def workbook_cells(
                     local = p.split(":", 1)[1] if p.startswith("file:") else p
                     local = "/" + local.lstrip("/")
                     doc = local[len(prefix):] if local.startswith(prefix) else p
-                rows.extend((doc, s, r, c, t) for s, r, c, t in decode_xlsx(bytes(content), chosen))
+                rows.extend((doc, s, r, c, t) for s, r, c, t in decode_xlsx(bytes(content), chosen) if t)
             yield pd.DataFrame(rows, columns=["doc", "sheet", "row", "col", "text"])
 
     return files.mapInPandas(decode, SHEET_CELLS)
 
 
+def landed_cells(files: DataFrame, sheet: str | int | None = None) -> DataFrame:
+    """``(doc, sheet, row, col, text, problem)`` of a table of workbooks ``(path, content)``.
+
+    ``sheet`` picks one sheet by its exact name or its 0-based position.  A file
+    that is no whole workbook gives one row, with ``problem`` alone beside its path.
+    """
+    chosen = None if sheet is None else [sheet]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"], strict=True):
+                try:
+                    rows = [(path, *cell, None) for cell in decode_xlsx(bytes(content or b""), chosen)]
+                except _UNREADABLE as error:
+                    rows = [(path, None, None, None, None, f"{type(error).__name__}: {error}")]
+                yield pd.DataFrame(rows, columns=["doc", "sheet", "row", "col", "text", "problem"], dtype=object)
+
+    return files.select("path", "content").mapInPandas(decode, "doc string, sheet string, row int, col int, text string, problem string")
+
+
 def sheet_frame(
     cells: DataFrame,
     sheet: str,
