@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import compare_with_sql
-from tidemark.plans import file_jobs, page_jobs, research_jobs, sheet_jobs
+from tidemark.operators import features, panel, research, savgol
+from tidemark.plans import file_jobs, page_jobs, panel_jobs, research_jobs, sheet_jobs
 from tidemark.sources import feed_files
+from tidemark.sources.tables import Landed
 
 FILES = "file_id long, feed string, name string, content string"
 
@@ -76,3 +79,55 @@ def test_return_correlations_equal_sql(spark, request, name):
     found = research_jobs.return_correlations_job(spark, folder)
     assert found.where(F.abs("correlation") > 1 + 1e-9).count() == 0
     compare_with_sql(found, folder, research_jobs.RETURN_CORRELATIONS_SQL, ["symbol_a", "symbol_b"])
+
+
+def test_recession_indicators_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(k) for k in range(30)]
+    label = [int(10 <= k < 18) for k in range(30)]
+    series = {"a": rng.normal(5, 1, 30), "flat": np.full(30, 7.0) + 1e-10 * rng.random(30), "short": np.r_[[np.nan] * 25, rng.random(5)]}
+    series["scaled"] = series["a"] * 1e-6
+    rows = [(s, d, None if np.isnan(v) else float(v)) for s, values in series.items() for d, v in zip(days, values)]
+    panel = spark.createDataFrame(rows, "symbol string, date date, value double")
+    labels = spark.createDataFrame(list(zip(days, label)), "date date, RecInit int")
+    found = {r.symbol: tuple(r)[1:] for r in research.recession_indicators(panel, labels, year=4).collect()}
+    a = series["a"]
+    growth = (a[4:] / a[:-4] - 1) * 100
+    expected = (30, np.corrcoef(a, label)[0, 1], 26, np.corrcoef(growth, label[4:])[0, 1])
+    assert found["a"] == pytest.approx(expected)
+    assert found["scaled"] == pytest.approx(expected)
+    assert found["flat"] == (30, None, 26, None)
+    assert found["short"] == (5, None, 1, None)
+
+
+def test_mean_of_repeated_observations(spark, small):
+    tables = Landed(spark, small)
+    feeds = tables.single_obs, tables.bar_obs, tables.metric_obs
+    mean = panel.panel_observations(*feeds, duplicates="mean")
+    assert mean.exceptAll(panel_jobs.pivot_mean_job(spark, small).select(mean.columns)).isEmpty()
+    with pytest.raises(ValueError, match="duplicates"):
+        panel.panel_observations(*feeds, duplicates="last")
+
+
+def test_year_sets_growth_longest_mean_and_long_smoothing(spark):
+    rows = [("s", dt.date(2020, 1, 1) + dt.timedelta(k), float(k * k % 17 + 1)) for k in range(40)]
+    series = spark.createDataFrame(rows, "symbol string, date date, value double")
+    by_name = {}
+    for r in features.basic_features(series, year=5).orderBy("date").collect():
+        by_name.setdefault(r.feature, []).append(np.nan if r.value is None else r.value)
+    y = np.array([r[2] for r in rows])
+    assert by_name["YoY"][5:] == pytest.approx(list((y[5:] / y[:-5] - 1) * 100))
+    assert by_name["YoY4"][20:] == pytest.approx(list((y[20:] / y[:-20] - 1) * 100))
+    assert by_name["mva365"][4:] == pytest.approx([y[k - 4 : k + 1].mean() for k in range(4, 40)])
+    assert by_name["Smooth"] == pytest.approx(list(savgol.savgol(y, 5)))
+    assert np.isnan(by_name["mva050"]).all()
+
+
+def test_correlations_of_constant_returns_are_null(spark):
+    closes = {"still": [5.0] * 4, "up": [1.0, 2.0, 3.0, 5.0], "down": [8.0, 4.0, 3.0, 1.0]}
+    landed = dt.datetime(2024, 2, 1)
+    rows = [(s, dt.date(2024, 1, k + 1), c, 1, landed) for s, values in closes.items() for k, c in enumerate(values)]
+    bars = spark.createDataFrame(rows, "symbol string, date date, close double, batch_id long, landed_at timestamp")
+    found = {(r.symbol_a, r.symbol_b): r.correlation for r in research.return_correlations(bars).collect()}
+    assert found["down", "still"] is None and found["still", "up"] is None
+    assert found["down", "up"] == pytest.approx(np.corrcoef([-0.5, -0.25, -2 / 3], [1.0, 0.5, 2 / 3])[0, 1])

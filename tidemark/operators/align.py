@@ -30,10 +30,9 @@ FILL_METHODS = ("spine", "linear", "forward", "interior")
 
 
 def calendar_bounds(sparse: DataFrame) -> tuple[Column, Column]:
-    """Global first and last date of ``sparse`` as scalar-subquery columns."""
-    lo = sparse.select(F.min("date")).scalar()
-    hi = sparse.select(F.max("date")).scalar()
-    return lo, hi
+    """Global first and last date of ``sparse``, both fields of one scalar subquery."""
+    bounds = sparse.select(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
+    return bounds["lo"], bounds["hi"]
 
 
 def _segments(sparse: DataFrame, lo: Column, hi: Column) -> DataFrame:

@@ -201,27 +201,31 @@ def _trailing_mean(y: np.ndarray, n: int) -> np.ndarray:
     return np.where(ok & (since <= np.maximum(0, rows - (n - 1))), y, mean)
 
 
-def _feature_table(table: pa.Table, key: str) -> pa.Table:
+def _feature_table(table: pa.Table, keys: Sequence[str], year: int) -> pa.Table:
     """All ten basic features of one series (an Arrow table), one row per day."""
     t = table.take(pc.sort_indices(table, sort_keys=[("date", "ascending")]))
     y = t.column("value").to_numpy(zero_copy_only=False).astype("float64")
     days = pc.cast(t.column("date"), pa.int32()).to_numpy(zero_copy_only=False).astype("float64")
     cols: dict[str, np.ndarray] = {}
     for name, years in YOY_FEATURES.items():
-        cols[name] = _growth(y, years * YEAR_ROWS)
+        cols[name] = _growth(y, years * year)
     with np.errstate(divide="ignore", invalid="ignore"):
         cols["Log"] = _interior_fill(np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan), days)
     for name, n in MVA_FEATURES.items():
-        cols[name] = _interior_fill(_trailing_mean(y, n), days)
+        cols[name] = _interior_fill(_trailing_mean(y, year if n == YEAR_ROWS else n), days)
     for name, (window, deriv) in SMOOTH_FEATURES.items():
-        cols[name] = savgol(y, window, 3, deriv)
-    arrays = [t.column(key), t.column("date")] + [pa.array(cols[n], type=pa.float64(), from_pandas=True) for n in BASIC_FEATURES]
-    return pa.Table.from_arrays(arrays, names=[key, "date", *BASIC_FEATURES])
+        cols[name] = savgol(y, year if window == YEAR_ROWS else window, 3, deriv)
+    arrays = [t.column(k) for k in (*keys, "date")] + [pa.array(cols[n], type=pa.float64(), from_pandas=True) for n in BASIC_FEATURES]
+    return pa.Table.from_arrays(arrays, names=[*keys, "date", *BASIC_FEATURES])
 
 
-def basic_features(panel: DataFrame, key: str = "symbol") -> DataFrame:
+def basic_features(panel: DataFrame, key: str = "symbol", year: int = YEAR_ROWS, store: Sequence[str] = ()) -> DataFrame:
     """The ten standard features of every series, long: ``(symbol, base, feature, date, value)``.
 
+    ``year`` is the number of rows in a year: it sets the growth rates, the
+    longest mean and the long smoothing.  ``store`` names further columns that
+    tell series apart, such as the folder of a stored panel; they come first.
+
     One grouped map per series (Arrow batches, NumPy inside) computes all ten
     columns: the smoothing needs the whole ordered series anyway, and the
     growth rates, log and moving means are shifts and running sums over the
@@ -230,17 +234,19 @@ def basic_features(panel: DataFrame, key: str = "symbol") -> DataFrame:
     into long rows.  The same definitions as native window expressions are
     :func:`with_yoy`, :func:`with_log` and :func:`with_moving_means`.
     """
-    base = panel.select(key, "date", "value")
+    keys = [*store, key]
+    base = panel.select(*keys, "date", "value")
     schema = T.StructType(
-        [base.schema[key], base.schema["date"]] + [T.StructField(n, T.DoubleType()) for n in BASIC_FEATURES]
+        [base.schema[k] for k in (*keys, "date")] + [T.StructField(n, T.DoubleType()) for n in BASIC_FEATURES]
     )
 
     def run(table: pa.Table) -> pa.Table:
-        return _feature_table(table, key)
+        return _feature_table(table, keys, year)
 
-    wide = base.groupBy(key).applyInArrow(run, schema)
-    long = wide.withColumnRenamed(key, "base").unpivot(["base", "date"], list(BASIC_FEATURES), "feature", "value")
+    wide = base.groupBy(*keys).applyInArrow(run, schema)
+    long = wide.withColumnRenamed(key, "base").unpivot([*store, "base", "date"], list(BASIC_FEATURES), "feature", "value")
     return long.select(
+        *store,
         F.concat(F.col("base"), F.lit("_"), F.col("feature")).alias("symbol"),
         "base",
         "feature",
@@ -249,6 +255,6 @@ def basic_features(panel: DataFrame, key: str = "symbol") -> DataFrame:
     )
 
 
-def features_of(panel: DataFrame, bases: Iterable[str], key: str = "symbol") -> DataFrame:
+def features_of(panel: DataFrame, bases: Iterable[str], key: str = "symbol", year: int = YEAR_ROWS) -> DataFrame:
     """:func:`basic_features` for the named series only."""
-    return basic_features(panel.where(F.col(key).isin(list(bases))), key)
+    return basic_features(panel.where(F.col(key).isin(list(bases))), key, year)

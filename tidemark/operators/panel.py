@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tidemark.operators.align import expand_calendar, method_by_symbol
-from tidemark.operators.observations import DEFAULT_START, dedup_observations, start_filter, unify_sources
+from tidemark.operators.observations import DEFAULT_START, dedup_observations, pivot_mean_long, start_filter, unify_sources
 
 FLAG_SYMBOLS = ("USREC",)
 
@@ -31,9 +31,17 @@ def panel_observations(
     metrics: DataFrame,
     start: dt.date | str = DEFAULT_START,
     exclude: Iterable[str] = ("occ",),
+    duplicates: str = "first",
 ) -> DataFrame:
-    """Unique ``(symbol, date, value)`` observations from ``start`` on."""
+    """Unique ``(symbol, date, value)`` observations from ``start`` on.
+
+    Of a day's repeated observations the ``first`` landed counts, or their ``mean``.
+    """
     obs = unify_sources(single, bars, metrics, exclude=exclude)
+    if duplicates == "mean":
+        return pivot_mean_long(obs, start)
+    if duplicates != "first":
+        raise ValueError(f"duplicates must be 'first' or 'mean', not {duplicates!r}")
     return dedup_observations(start_filter(obs, start))
 
 
@@ -54,6 +62,7 @@ def daily_panel(
     start: dt.date | str = DEFAULT_START,
     flags: Iterable[str] = FLAG_SYMBOLS,
     exclude: Iterable[str] = ("occ",),
+    duplicates: str = "first",
 ) -> DataFrame:
     """Staged feeds to the filled daily long panel ``(symbol, date, value)``."""
-    return daily_panel_from(panel_observations(single, bars, metrics, start, exclude), flags)
+    return daily_panel_from(panel_observations(single, bars, metrics, start, exclude, duplicates), flags)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.features import YEAR_ROWS, with_yoy
 from tidemark.sources.lake import materialize
 
 #: Returns of one ticker that differ by no more than this are equal: prices in other units round differently.
 EQUAL_RETURNS = 1e-12
+#: Values of one series whose spread is no larger than this part of them agree to nine digits.
+EQUAL_LEVELS = 1e-9
 
 
 def panel_as_known(single: DataFrame) -> DataFrame:
@@ -44,6 +47,12 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return one.select("symbol", "date", (F.try_divide("close", before) - 1).alias("r")).where("r is not null")
 
 
+def _correlation(x: str, y: str) -> Column:
+    """Correlation over the rows that have both; null, and no error, where one of them is constant."""
+    spread = [F.stddev_pop(F.when(F.col(other).isNotNull(), F.col(own))) for own, other in ((x, y), (y, x))]
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(x, y), spread[0] * spread[1])))
+
+
 def return_correlations(bars: DataFrame) -> DataFrame:
     """``(symbol_a, symbol_b, days, correlation)`` of every two tickers with two or more shared return days.
 
@@ -55,4 +64,32 @@ def return_correlations(bars: DataFrame) -> DataFrame:
     b = returns.select("date", F.col("symbol").alias("symbol_b"), F.col("r").alias("b"))
     varied = [F.max(x) - F.min(x) > EQUAL_RETURNS for x in ("a", "b")]
     pairs = a.join(b, "date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
-    return pairs.agg(F.count(F.lit(1)).alias("days"), F.when(varied[0] & varied[1], F.corr("a", "b")).alias("correlation")).where("days >= 2")
+    return pairs.agg(F.count(F.lit(1)).alias("days"), F.when(varied[0] & varied[1], _correlation("a", "b")).alias("correlation")).where("days >= 2")
+
+
+def _varied(value: str) -> Column:
+    """Whether the values of a group differ in their first nine digits."""
+    return F.max(value) - F.min(value) > EQUAL_LEVELS * F.max(F.abs(value))
+
+
+def recession_indicators(panel: DataFrame, labels: DataFrame, year: int = YEAR_ROWS) -> DataFrame:
+    """``(symbol, days, level_corr, growth_days, growth_corr)`` of every series against the run-up label.
+
+    ``labels (date, RecInit)`` has one row per calendar day, which bounds what is
+    broadcast.  A correlation is null where the series, its growth or the label
+    does not vary over the days that count.
+    """
+    growth = with_yoy(panel.withColumn("value", F.nanvl("value", F.lit(None))), {"growth": year})
+    factor = 1 + F.col("growth") / 100
+    rows = growth.join(F.broadcast(labels.select("date", "RecInit")), "date").withColumn("factor", factor)
+
+    def correlation(value: str, varied: Column) -> Column:
+        label = F.when(F.col(value).isNotNull(), F.col("RecInit"))
+        return F.when(varied & (F.min(label) < F.max(label)), _correlation(value, "RecInit"))
+
+    return rows.groupBy("symbol").agg(
+        F.count("value").alias("days"),
+        correlation("value", _varied("value")).alias("level_corr"),
+        F.count("growth").alias("growth_days"),
+        correlation("growth", _varied("value") & _varied("factor")).alias("growth_corr"),
+    )

@@ -23,10 +23,10 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
-def panel_of(spark: SparkSession, folder: str) -> DataFrame:
+def panel_of(spark: SparkSession, folder: str, start: dt.date | str = DEFAULT_START, duplicates: str = "first") -> DataFrame:
     """The filled daily panel of the landed feeds in ``folder``."""
     t = Landed(spark, folder)
-    return daily_panel(t.single_obs, t.bar_obs, t.metric_obs)
+    return daily_panel(t.single_obs, t.bar_obs, t.metric_obs, start, duplicates=duplicates)
 
 
 # --- per-series features ------------------------------------------------------
@@ -99,9 +99,11 @@ def derived_series_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def silver_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, fm.FormulaPlan]:
+def silver_panel(
+    spark: SparkSession, folder: str, start: dt.date | str = DEFAULT_START, duplicates: str = "first"
+) -> tuple[DataFrame, fm.FormulaPlan]:
     """Daily panel plus derived series (lazy), and the formula plan."""
-    panel = panel_of(spark, folder)
+    panel = panel_of(spark, folder, start, duplicates)
     derived, plan = fm.derived_series(panel)
     return fm.with_derived(panel, derived, plan), plan
 
@@ -146,14 +148,21 @@ def register_series(spark: SparkSession, folder: str, root: str, symbols: DataFr
     return added
 
 
-def silver_panel_job(spark: SparkSession, folder: str, root: str | None = None, version: str | None = None) -> DataFrame:
+def silver_panel_job(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    version: str | None = None,
+    start: dt.date | str = DEFAULT_START,
+    duplicates: str = "first",
+) -> DataFrame:
     """Build the silver panel, snapshot it, register new series and report skipped formulas.
 
     Returns the stored snapshot.  The snapshot is written as version
     ``version`` (default: now, ``YYYYMMDD_HHMMSS``) and as the latest copy.
     """
     root = root or lake.lake_root(spark, folder)
-    silver, plan = silver_panel(spark, folder)
+    silver, plan = silver_panel(spark, folder, start, duplicates)
     v = lake.write_snapshot(silver, root, "silver", version)
     stored = lake.read_snapshot(spark, root, "silver", v)
     lake.overwrite(plan.skipped_frame(spark), os.path.join(root, "skipped_formulas"))
@@ -193,7 +202,7 @@ def _domain_bases() -> list[str]:
     return sorted(bases)
 
 
-def _domain_inputs(silver: DataFrame) -> DataFrame:
+def _domain_inputs(silver: DataFrame, year: int = ft.YEAR_ROWS) -> DataFrame:
     """The silver series and basic features the domain formulas read, materialised once.
 
     Only the formula inputs are kept (a fixed list of names, each one series
@@ -203,7 +212,7 @@ def _domain_inputs(silver: DataFrame) -> DataFrame:
     """
     names = fm.external_inputs(fm.DOMAIN_FORMULAS)
     base = silver.where(F.col("symbol").isin(names)).select("symbol", "date", "value")
-    feats = ft.features_of(silver, _domain_bases()).where(F.col("symbol").isin(names)).select("symbol", "date", "value")
+    feats = ft.features_of(silver, _domain_bases(), year=year).where(F.col("symbol").isin(names)).select("symbol", "date", "value")
     return lake.materialize(base.unionByName(feats))
 
 
@@ -220,13 +229,19 @@ def _existing_feature_names(silver_names: set[str]) -> set[str]:
 def domain_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """The domain formulas over the silver panel and its features; existing names stay."""
     silver, _ = silver_panel(spark, folder)
-    names = fm.present_names(silver, {f.name for f in fm.DOMAIN_FORMULAS} | {n for f in fm.DOMAIN_FORMULAS for n in f.inputs} | _bases_of_outputs())
+    names = _formula_names(silver)
     out, plan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(names))
     for name, missing in plan.skipped:
         log.warning("domain feature %s skipped; missing %s", name, ", ".join(missing))
     return out
 
 
+def _formula_names(silver: DataFrame) -> set[str]:
+    """The series of ``silver`` that decide which domain formulas run: a bounded list."""
+    named = {n for f in fm.DOMAIN_FORMULAS for n in (f.name, *f.inputs)}
+    return fm.present_names(silver, named | _bases_of_outputs())
+
+
 def _bases_of_outputs() -> set[str]:
     out = set()
     for f in fm.DOMAIN_FORMULAS:
@@ -245,6 +260,9 @@ def feature_pipeline(
     export: bool = True,
     snapshot_dir: str | None = None,
     snapshot_name: str | None = None,
+    start: dt.date | str = DEFAULT_START,
+    duplicates: str = "first",
+    year: int = ft.YEAR_ROWS,
 ) -> DataFrame:
     """The feature store from staging (``full``) or from a stored silver snapshot (``silver``).
 
@@ -252,14 +270,17 @@ def feature_pipeline(
     ``silver`` reads the lake's newest silver version, or, with
     ``snapshot_dir``, the snapshot file :func:`tidemark.sources.panel_files.find_snapshot`
     resolves there (long or wide).  Basic features always run; ``domain``
-    adds the domain formulas.  The store keeps every non-null value of every
-    series and feature, is written range-partitioned and sorted by
-    ``(symbol, date)``, and replaces the previous store.  Feature metadata is
-    written beside it; with ``export`` both are also copied as delimited text.
+    adds the domain formulas.  ``start`` and ``duplicates`` shape the panel of the
+    ``full`` mode as in :func:`tidemark.operators.panel.panel_observations`, and
+    ``year`` is the number of rows in a year of the basic features.  The store
+    keeps every non-null value of every series and feature, is written with
+    each series in one place and sorted by date, and replaces the previous
+    store.  Feature metadata is written beside it; with ``export`` both are
+    also copied as delimited text.
     """
     root = root or lake.lake_root(spark, folder)
     if mode == "full":
-        silver = silver_panel_job(spark, folder, root)
+        silver = silver_panel_job(spark, folder, root, start=start, duplicates=duplicates)
     elif mode == "silver":
         if snapshot_dir:
             silver = panel_files.long_panel(panel_files.read_snapshot_file(spark, snapshot_dir, "silver", snapshot_name))
@@ -268,12 +289,13 @@ def feature_pipeline(
     else:
         raise ValueError(f"mode must be 'full' or 'silver', not {mode!r}")
     silver = silver.select("symbol", "date", "value")
-    basic = ft.basic_features(silver)
+    basic = ft.basic_features(silver, year=year)
     parts = [silver, basic.select("symbol", "date", "value")]
     domain_names: list[str] = []
     if domain:
-        silver_names = {r[0] for r in silver.select("symbol").distinct().collect()}
-        dom, dplan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(silver_names))
+        dom, dplan = fm.domain_features(_domain_inputs(silver, year), existing=_existing_feature_names(_formula_names(silver)))
+        for name, missing in dplan.skipped:
+            log.warning("domain feature %s skipped; missing %s", name, ", ".join(missing))
         parts.append(dom.select("symbol", "date", "value"))
         domain_names = [f.name for f in dplan.run]
     store = parts[0]
@@ -281,7 +303,7 @@ def feature_pipeline(
         store = store.unionByName(part)
     store = store.where(F.col("value").isNotNull() & ~F.isnan("value")).select("date", "symbol", "value")
     path = os.path.join(root, "feature_store")
-    lake.overwrite(store.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date"), path)
+    lake.overwrite(store.repartition("symbol").sortWithinPartitions("symbol", "date"), path)
     meta = _metadata(spark, folder, silver, domain_names)
     meta_path = os.path.join(root, "feature_metadata")
     lake.overwrite(meta, meta_path)
@@ -297,6 +319,30 @@ def feature_store_build_job(spark: SparkSession, folder: str, root: str | None =
     return feature_pipeline(spark, folder, "full", True, root, export)
 
 
+def feature_pipeline_full_job(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date | str = DEFAULT_START,
+    duplicates: str = "first",
+    year: int = ft.YEAR_ROWS,
+    domain: bool = True,
+    root: str | None = None,
+) -> DataFrame:
+    """The feature store built from staging in one run, kept as a dated version too.
+
+    Series and features that the lake's catalog lacks are added to it.
+    """
+    root = root or lake.lake_root(spark, folder)
+    feature_pipeline(spark, folder, "full", domain, root, export=False, start=start, duplicates=duplicates, year=year)
+    store = spark.read.parquet(os.path.join(root, "feature_store"))
+    lake.write_snapshot(store, root, "features", latest=False)
+    meta = spark.read.parquet(os.path.join(root, "feature_metadata"))
+    catalog = lake_catalog(spark, folder, root)
+    new = register_unknown(meta.select("symbol", "source", "description", F.col("label_y").alias("unit")), spark.read.parquet(catalog))
+    lake.append(lake.materialize(new), catalog)
+    return store
+
+
 def _metadata(spark: SparkSession, folder: str, silver: DataFrame, domain_names: list[str]) -> DataFrame:
     lo, hi = calendar_bounds(silver)
     catalog = with_file_order(normalise_catalog(Landed(spark, folder).series_catalog))
@@ -325,7 +371,7 @@ def _metadata(spark: SparkSession, folder: str, silver: DataFrame, domain_names:
 def feature_metadata_job(spark: SparkSession, folder: str) -> DataFrame:
     """Name, status, description, unit and date span of every generated series."""
     silver, _ = silver_panel(spark, folder)
-    names = fm.present_names(silver, {f.name for f in fm.DOMAIN_FORMULAS} | {n for f in fm.DOMAIN_FORMULAS for n in f.inputs} | _bases_of_outputs())
+    names = _formula_names(silver)
     _, dplan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(names))
     return _metadata(spark, folder, silver, [f.name for f in dplan.run])
 
