@@ -71,6 +71,21 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert all(found[i].n_shingles == len(s) and found[i].kept == (component[i] == i) for i, s in sets.items())
 
 
+def test_near_pairs_among_documents_that_share_a_passage(spark):
+    draw = random.Random(8)
+    word = lambda: f"w{draw.randrange(10**9)}"
+    passage = [word() for _ in range(400)]
+    texts = []
+    for _ in range(200):
+        both = [word() for _ in range(26)]
+        texts += [" ".join([*passage, *both, *(word() for _ in range(54))]) for _ in range(2)]
+    sets = [_shingles(t) for t in texts]
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert similar == {(k, k + 1) for k in range(0, len(texts), 2)}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table).collect()} == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k + 1, k) for k in range(5, 40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.component for r in near_dedup.components(links).collect()} == dict.fromkeys(range(5, 41), 5) | {100: 100, 101: 100}

@@ -1,4 +1,4 @@
-"""Near duplicates: one-permutation MinHash, banded buckets, star-shaped candidates, exact confirmation."""
+"""Near duplicates: one-permutation MinHash, banded buckets, stars and rare shingles for candidates, exact confirmation."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ WORDS = 5
 PERCENT = 75
 #: Bands of a signature and bins of a band.  Two sets at the least similarity share a band with probability 0.99993.
 BANDS, BAND_BINS = 25, 4
-#: Rounds of further stars over buckets that still hold documents of several components.
+#: Most rounds of further stars over buckets that still hold documents of several components.  What they leave is joined on rare shingles.
 ROUNDS = 2
 
 _BINS = BANDS * BAND_BINS
@@ -190,6 +190,49 @@ def _centres(members: DataFrame, *order) -> DataFrame:
     return members.groupBy("bucket").agg(best).select("bucket", "best.centre", "best.centre_size")
 
 
+def _open(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members, with their component, of the buckets that hold several components."""
+    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    return stored(placed.drop("others").join(split.select("bucket"), "bucket"))
+
+
+def _rare_pairs(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every pair ``(a, b)`` of ``placed (doc_id, n_shingles, component)`` that may be similar enough and joins two components.
+
+    All sets are put into one order: first the shingles that a single component
+    has, then the others from rare to common.  What two sets share lies at or
+    after their first common shingle, so that one comes early in both if they
+    are similar.  A passage that many documents share comes last, and gives a
+    pair only where it is long enough to make the two similar by itself.
+    """
+    sets = maybe_in(docs, sieve(placed, ["doc_id"]), ["doc_id"]).mapInArrow(_sets, "doc_id long, shingles array<long>")
+    rows = stored(sets.join(placed, "doc_id").select("doc_id", "n_shingles", "component", F.explode("shingles").alias("shingle")))
+    common = stored(
+        rows.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("others"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("least <> most")
+        .drop("most")
+    )
+    ordered = (
+        rows.join(common, "shingle")
+        .groupBy("doc_id", "n_shingles", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("others", "shingle", "least"))).alias("last"))
+        .select("doc_id", "n_shingles", "component", F.size("last").alias("n_last"), F.posexplode("last").alias("at", "entry"))
+    )
+    early = stored(
+        ordered.withColumn("rest", F.col("n_last") - F.col("at"))
+        .where(100 * F.col("rest") >= PERCENT * F.col("n_shingles"))
+        .select("doc_id", "n_shingles", "component", "rest", "entry.shingle", "entry.least")
+    )
+    one = early.where("component <> least").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "component", "rest")])
+    other = early.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component", "rest")])
+    most = F.least("rest_a", "rest_b")
+    similar = 100 * most >= PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - most)
+    met = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("component_b") < F.col("component_a")) & similar)
+    return met.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -202,8 +245,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     number, and only its smallest id goes on.  Each bucket of each band gives
     one pair per member: the member and the bucket's centre, which is the
     document that shares most buckets with others.  Buckets that still hold
-    several components get further stars around other members.  Every pair is
-    confirmed on the whole sets.
+    several components get further stars around other members.  Documents whose
+    buckets stay open after that are joined on their rarest shingles, which
+    misses no link between two components.  Every pair is confirmed on the whole
+    sets.
 
     ``doc_id`` has to be unique; rows without one are linked with nothing.
     """
@@ -218,16 +263,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(_stars(members, stored(_centres(members.join(reach, "doc_id"), "reach"))))
     links = stored(_confirmed(pairs, docs))
     found = components(links)
+    still_open = _open(members, found)
     for turn in range(ROUNDS):
-        placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-        open_members = stored(placed.drop("others").join(split.select("bucket"), "bucket"))
-        new = stored(_stars(open_members, stored(_centres(open_members, F.xxhash64("doc_id", "bucket", F.lit(turn))))).join(pairs, ["a", "b"], "left_anti"))
+        new = stored(_stars(still_open, stored(_centres(still_open, F.xxhash64("doc_id", "bucket", F.lit(turn))))).join(pairs, ["a", "b"], "left_anti"))
         more = stored(_confirmed(new, docs))
         if more.isEmpty():
             break
         links, pairs = links.union(more), pairs.union(new)
         found = components(links)
+        still_open = _open(members, found)
+    rest = stored(_rare_pairs(stored(still_open.select("doc_id", "n_shingles", "component").distinct()), docs))
+    more = stored(_confirmed(rest, docs))
+    if not more.isEmpty():
+        found = components(links.union(more))
     whole = stored(
         classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*prints, F.coalesce("component", "doc_id").alias("component_id"))
     )
