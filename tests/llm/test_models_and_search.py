@@ -108,6 +108,28 @@ def test_licences(spark):
     assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, [])}
 
 
+def test_full_texts_and_headers_of_common_licences(spark):
+    # made-up owners and file headers
+    full = {p.stem: p.read_text() for p in licences.Path(licences.__file__).parent.joinpath("licences").glob("*.txt")}
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+    cases = [(text, name, None) for name, text in full.items()] + [
+        (full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Somebody"), "Apache-2.0", None),
+        (full["Apache-2.0"].split("   END OF TERMS")[0], "Apache-2.0", None),
+        ("BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n" + full["BSD-3-Clause"].split("\n", 1)[1].replace("the copyright holder nor", "Some Body nor"), "BSD-3-Clause", None),
+        (gnu.format("", 3) + "x = 1", None, ["GPL-3.0"]),
+        (gnu.format("Lesser ", 2.1) + "x = 1", None, ["LGPL-2.1"]),
+        ('/*\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance with the License.\n */', None, ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT\nint x;", None, ["GPL-2.0", "MIT"]),
+        ("<!-- SPDX-License-Identifier: BSD-3-Clause -->", None, ["BSD-3-Clause"]),
+        ("The general public may license this.", None, []),
+    ]
+    docs = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Apache-2.0", "BSD-3-Clause"} <= full.keys()
+    assert [found[k].licence for k in range(len(cases))] == [c[1] for c in cases]
+    assert [found[k].notices for k, c in enumerate(cases) if c[2] is not None] == [c[2] for c in cases if c[2] is not None]
+
+
 def test_network_gradients():
     network, draw = language_id.ByteNetwork(["a", "b"]), np.random.default_rng(1)
     for k, w in network.weights.items():
