@@ -162,3 +162,11 @@ def test_digest_of_the_job(spark, small):
     row = exact_dedup.exact_duplicates_job(spark, small).orderBy("doc_id").first()
     text = spark.read.parquet(os.path.join(small, "documents.parquet")).where(f"doc_id = {row.doc_id}").first().text
     assert row.text_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_job_keeps_rows_without_an_id_and_repeated_ids(spark, workdir):
+    rows = [(None, "a"), (5, "a"), (7, "b"), (7, "c"), (None, "d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(workdir, "documents.parquet"))
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = [(None, 5, 2, True, sha("a")), (5, 5, 2, True, sha("a")), (7, 7, 1, True, sha("b")), (7, 7, 1, True, sha("c")), (None, None, 1, True, sha("d"))]
+    assert sorted(map(tuple, exact_dedup.exact_duplicates_job(spark, workdir).collect()), key=str) == sorted(expected, key=str)

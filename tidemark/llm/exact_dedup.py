@@ -36,22 +36,34 @@ def duplicate_members(docs: DataFrame) -> DataFrame:
     return hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size")
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept``.
+def digest_groups(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     A document without an equal keeps itself, in a group of 1.  Repeated rows
-    of one id count in ``group_size`` and each get their row; other columns of
-    ``docs`` are not read.  No documents give no rows.
+    of one id count in ``group_size`` and each get their row.  A row without an
+    id is kept, as nothing can name it.  Other columns of ``docs`` are not read.
+    No documents give no rows.
     """
-    members = duplicate_members(docs).groupBy("doc_id").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
-    return docs.select("doc_id").join(members, "doc_id", "left").select(
+    rows = stored(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")))
+    groups = stored(
+        rows.groupBy("text_sha256")
+        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .where("group_size > 1")
+    )
+    return rows.join(groups, "text_sha256", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        "text_sha256",
     )
 
 
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``digest_groups`` without the digests."""
+    return digest_groups(docs).drop("text_sha256")
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, that of the largest id, left of each group of equal texts."""
     return without(docs, duplicate_members(docs).where("doc_id <> keep_id"))
@@ -59,6 +71,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate groups of all documents, with the digest of each text."""
-    docs = documents(spark, folder)
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return digest_groups(documents(spark, folder))
