@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import documents, maybe_in, sieve, stored, without
+from tidemark.llm.shared import documents, maybe_in, sieve, stored, text_slices, without
 
 #: Words of a shingle.
 WORDS = 5
@@ -108,7 +108,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         sizes, left, right, bands = [], [], [], []
         for s in shingle_sets(batch.column(1)):
             sizes.append(len(s))
@@ -130,7 +130,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         found = [pa.array(s.view(np.int64)) for s in shingle_sets(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
