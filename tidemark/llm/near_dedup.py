@@ -17,8 +17,6 @@ WORDS = 5
 PERCENT = 75
 #: Bands of a signature and bins of a band.  Two sets at the least similarity share a band with probability 0.99993.
 BANDS, BAND_BINS = 25, 4
-#: Most rounds of further stars over buckets that still hold documents of several components.  What they leave is joined on rare shingles.
-ROUNDS = 2
 
 _BINS = BANDS * BAND_BINS
 _BLOCK = 1 << 20
@@ -174,11 +172,19 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed (doc_id, component)`` after ``links (a, b)`` have joined some of its components."""
+    ends = [placed.select(F.col("doc_id").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b")]
+    between = links.join(ends[0], "a").join(ends[1], "b").where("of_a <> of_b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    above = components(between).select(F.col("node").alias("component"), F.col("component").alias("above"))
+    return stored(placed.join(above, "component", "left").select("doc_id", F.coalesce("above", "component").alias("component")))
+
+
 def _stars(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's centre, once per pair, if their sizes allow enough similarity."""
+    """Members of a bucket with its centre, once per pair, if they are in two components and their sizes allow enough similarity."""
     return (
         members.join(centres, "bucket")
-        .where("doc_id <> centre")
+        .where("component <> centre_component")
         .where(100 * F.least("n_shingles", "centre_size") >= PERCENT * F.greatest("n_shingles", "centre_size"))
         .select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
@@ -186,15 +192,15 @@ def _stars(members: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _centres(members: DataFrame, *order) -> DataFrame:
-    best = F.max(F.struct(*order, F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size"))).alias("best")
-    return members.groupBy("bucket").agg(best).select("bucket", "best.centre", "best.centre_size")
+    centre = F.struct(*order, F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size"), F.col("component").alias("centre_component"))
+    return members.groupBy("bucket").agg(F.max(centre).alias("best")).select("bucket", "best.centre", "best.centre_size", "best.centre_component")
 
 
-def _open(members: DataFrame, found: DataFrame) -> DataFrame:
+def _open(members: DataFrame, placed: DataFrame) -> DataFrame:
     """The members, with their component, of the buckets that hold several components."""
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    return stored(placed.drop("others").join(split.select("bucket"), "bucket"))
+    now = members.drop("component").join(placed, "doc_id")
+    split = now.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    return stored(now.join(split.select("bucket"), "bucket"))
 
 
 def _rare_pairs(placed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -244,9 +250,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents with equal sets are one class from the start, whatever their
     number, and only its smallest id goes on.  Each bucket of each band gives
     one pair per member: the member and the bucket's centre, which is the
-    document that shares most buckets with others.  Buckets that still hold
-    several components get further stars around other members.  Documents whose
-    buckets stay open after that are joined on their rarest shingles, which
+    document that shares most buckets with others.  Documents whose buckets still
+    hold several components after that are joined on their rarest shingles, which
     misses no link between two components.  Every pair is confirmed on the whole
     sets.
 
@@ -258,26 +263,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(signed.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("doc_id")))
     buckets = signed.join(classes.select("doc_id"), "doc_id").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = stored(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("others")).where("others > 1"))
-    members = stored(buckets.join(shared, "bucket"))
-    reach = members.groupBy("doc_id").agg(F.sum("others").alias("reach"))
+    members = stored(buckets.join(shared, "bucket").withColumn("component", F.col("doc_id")))
+    reach = stored(members.groupBy("doc_id").agg(F.sum("others").alias("reach")))
     pairs = stored(_stars(members, stored(_centres(members.join(reach, "doc_id"), "reach"))))
-    links = stored(_confirmed(pairs, docs))
-    found = components(links)
-    still_open = _open(members, found)
-    for turn in range(ROUNDS):
-        new = stored(_stars(still_open, stored(_centres(still_open, F.xxhash64("doc_id", "bucket", F.lit(turn))))).join(pairs, ["a", "b"], "left_anti"))
-        more = stored(_confirmed(new, docs))
-        if more.isEmpty():
-            break
-        links, pairs = links.union(more), pairs.union(new)
-        found = components(links)
-        still_open = _open(members, found)
+    placed = _merged(reach.select("doc_id", F.col("doc_id").alias("component")), _confirmed(pairs, docs))
+    still_open = _open(members.drop("others"), placed)
     rest = stored(_rare_pairs(stored(still_open.select("doc_id", "n_shingles", "component").distinct()), docs))
-    more = stored(_confirmed(rest, docs))
-    if not more.isEmpty():
-        found = components(links.union(more))
+    placed = _merged(placed, _confirmed(rest, docs))
     whole = stored(
-        classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*prints, F.coalesce("component", "doc_id").alias("component_id"))
+        classes.join(placed, "doc_id", "left").select(*prints, F.coalesce("component", "doc_id").alias("component_id"))
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
