@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import random
 import re
 
@@ -71,3 +73,17 @@ def test_terms_that_give_an_entity_away(spark):
         row = by_text[doc_id, out + whole[at:]]
         assert [tuple(s) for s in row.spans] == spans
     assert disclosure.sanitise(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_counts_and_digests_of_all_documents(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
+    found = disclosure.personal_data_job(spark, folder).collect()
+    assert sorted(r.doc_id for r in found) == sorted(texts)
+    for r in found:
+        spans = plain_spans(texts[r.doc_id] or "")
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for *_, k in spans) for kind in range(4))
+        listed = ",".join(f"{disclosure.KINDS[k]}:{a}:{b}" for a, b, k in spans)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(s for s in r.spans.split(",") if not s.startswith("term:")) == listed

@@ -186,6 +186,7 @@ def listed_spans(spans: Column) -> Column:
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of all documents: counts by kind, a digest of the entities' spans, and all spans."""
     found = sanitise(documents(spark, folder))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ENTITIES]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ENTITIES]
     entities = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *counts, F.sha2(listed_spans(entities), 256).alias("base_sha256"), listed_spans(F.col("spans")).alias("spans"))

@@ -23,7 +23,7 @@ BEST = 50
 #: Postings of a block.
 BLOCK = 128
 #: Bytes of text after which a task closes a segment of the index.
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 16 << 20
 #: Query terms that are searched in one pass over the index; more queries take further passes.
 PASS_TERMS = 200_000
 
