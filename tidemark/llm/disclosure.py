@@ -79,7 +79,7 @@ def _near(text: str, start: int, end: int) -> list[str]:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each entity of a document once with each term near it; the entity alone has a null term."""
+    """Each entity of a document once with each term near it; the entity alone has a null term, a term near any entity a null entity."""
     for batch in text_slices(batches):
         rows = []
         for doc_id, text, digest in zip(*(batch.column(k) for k in range(3)), strict=True):
@@ -88,34 +88,40 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 value = whole[start:end].translate(_FOLD) if kind == 0 else _NO_DIGIT.sub(" " if kind == 1 else "", whole[start:end])
                 entity, terms = _number(f"{kind} {value}"), _near(whole, start, end)
                 surroundings = _number(" ".join(terms))
-                for term in (None, *terms):
-                    met.setdefault((entity, term), surroundings)
+                for pair in ((entity, None), *((e, t) for t in terms for e in (entity, None))):
+                    met.setdefault(pair, surroundings)
             rows += [(doc_id.as_py(), digest.as_py(), entity, term, s) for (entity, term), s in met.items()]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "digest", "entity", "term", "surroundings"])
 
 
-def revealing_terms(docs: DataFrame, meetings: DataFrame) -> DataFrame:
-    """``entity, term, share``: how much of an entity's information each term near it gives away.
+def revealing_terms(docs: DataFrame, meetings: DataFrame, least: float = GENERALISE) -> DataFrame:
+    """``entity, term, share``: the terms that give away at least the share ``least`` of an entity's information.
 
     With N documents, of which an entity is in n_e, a term in n_t and both are
     close in n, the entity holds ``ln(N / n_e)`` and the term reveals
     ``ln(n N / (n_e n_t))`` of it.  Pairs seen in fewer than three surroundings
-    say nothing.
+    say nothing.  The documents with a term near any entity bound n_t from below,
+    which settles common words before the whole texts are searched for the rest.
     """
     places = meetings.groupBy("entity", "term", "surroundings").agg(F.count(F.lit(1)).alias("n"))
     counts = stored(places.groupBy("entity", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("places")))
-    pairs = counts.where(F.col("term").isNotNull() & (F.col("places") >= SURROUNDINGS)).drop("places")
-    terms = stored(pairs.select("term").distinct())
+    entities = counts.where("term is null").select("entity", F.col("n").alias("n_entity"))
+    near = counts.where("entity is null").select("term", F.col("n").alias("n_near"))
+    total = F.lit(docs.where("text is not null").count())
+
+    def share(n_term: str) -> Column:
+        revealed = F.ln(F.col("n") * total / (F.col("n_entity") * F.col(n_term)))
+        return F.try_divide(revealed, F.ln(total / F.col("n_entity")))
+
+    often = counts.where(F.col("entity").isNotNull() & F.col("term").isNotNull() & (F.col("places") >= SURROUNDINGS))
+    pairs = stored(often.join(entities, "entity").join(near, "term").where(share("n_near") >= least))
+    terms = pairs.select("term").distinct()
     words = F.array_distinct(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0)))
     met = maybe_in(docs.select(F.explode(words).alias("term")), sieve(terms, ["term"]), ["term"])
     spread = met.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    entities = counts.where("term is null").select("entity", F.col("n").alias("n_entity"))
-    total = F.lit(docs.where("text is not null").count())
-    revealed = F.ln(F.col("n") * total / (F.col("n_entity") * F.col("n_term")))
-    share = F.try_divide(revealed, F.ln(total / F.col("n_entity")))
-    return pairs.join(spread, "term").join(entities, "entity").select("entity", "term", share.alias("share"))
+    return pairs.join(spread, "term").select("entity", "term", share("n_term").alias("share")).where(F.col("share") >= least)
 
 
 def _general(word: str) -> str:
@@ -164,7 +170,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
     meetings = stored(rows.mapInArrow(_meetings, "doc_id long, digest long, entity long, term string, surroundings long"))
-    revealing = stored(revealing_terms(rows, meetings).where(F.col("share") >= GENERALISE))
+    revealing = stored(revealing_terms(rows, meetings))
     keys = ["entity", "term"]
     known = maybe_in(meetings, sieve(revealing, keys), keys).join(revealing, keys)
     terms = F.collect_list(F.struct("term", "share")).alias("terms")
