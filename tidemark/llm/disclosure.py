@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import documents, maybe_in, sieve, stored, text_slices
+from tidemark.llm.shared import LOWER, TERM, UPPER, documents, maybe_in, sieve, stored, term_lists, text_slices
 
 #: Kinds of entities, in the order in which spans of one start are listed; ``term`` is a word that reveals an entity.
 ENTITIES = ("email", "ip", "card", "phone")
@@ -22,14 +23,15 @@ SURROUNDINGS = 3
 #: Shares of an entity's information from which on a term is replaced by its general kind, and removed.
 GENERALISE, REMOVE = 0.7, 0.9
 
-#: A term is a word of three characters at least; only A-Z are lower-cased.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{3,}"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Fewest characters of a term that may give an entity away.
+TERM_CHARS = 3
+#: Different terms that a task counts before it passes the counts on.
+COUNTED_TERMS = 500_000
 
 SANITISED = "doc_id long, spans array<struct<kind: string, start: long, end: long>>, text string"
 
 _FOLD = str.maketrans(UPPER, LOWER)
-_TERM = re.compile(TERM)
+_TERM = re.compile(f"{TERM[:-1]}{{{TERM_CHARS},}}")
 # Patterns start only where a run of their first characters starts and never give characters back, so that
 # a long run without a match costs one look.
 _LOCAL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?=@)")
@@ -96,6 +98,22 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "digest", "entity", "term", "surroundings"])
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's documents each term is."""
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"term": pa.array(spread, pa.binary()).cast(pa.string()), "n": pa.array(spread.values(), pa.int64())})
+
+    spread: Counter[bytes] = Counter()
+    for batch in text_slices(batches, 0):
+        for text in batch.column(0).cast(pa.large_binary()):
+            spread.update(set().union(*term_lists(text.as_py() or b"")))
+        if len(spread) >= COUNTED_TERMS:
+            yield counted()
+            spread.clear()
+    yield counted()
+
+
 def revealing_terms(docs: DataFrame, meetings: DataFrame, least: float = GENERALISE) -> DataFrame:
     """``entity, term, share``: the terms that give away at least the share ``least`` of an entity's information.
 
@@ -118,9 +136,8 @@ def revealing_terms(docs: DataFrame, meetings: DataFrame, least: float = GENERAL
     often = counts.where(F.col("entity").isNotNull() & F.col("term").isNotNull() & (F.col("places") >= SURROUNDINGS))
     pairs = stored(often.join(entities, "entity").join(near, "term").where(share("n_near") >= least))
     terms = pairs.select("term").distinct()
-    words = F.array_distinct(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0)))
-    met = maybe_in(docs.select(F.explode(words).alias("term")), sieve(terms, ["term"]), ["term"])
-    spread = met.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counted = docs.select("text").mapInArrow(_spread, "term string, n long")
+    spread = maybe_in(counted, sieve(terms, ["term"]), ["term"]).groupBy("term").agg(F.sum("n").alias("n_term"))
     return pairs.join(spread, "term").select("entity", "term", share("n_term").alias("share")).where(F.col("share") >= least)
 
 

@@ -13,11 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import documents, stored
+from tidemark.llm.shared import LOWER, TERM, UPPER, documents, stored, term_lists
 
-#: A term is a run of ASCII letters and digits and of characters beyond ASCII; only A-Z are lower-cased.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Documents that a search returns for each query.
 BEST = 50
 #: Postings of a block.
@@ -30,9 +27,6 @@ PASS_TERMS = 200_000
 #: One row per block of postings.  The row whose term is null holds a segment's document ids and lengths.
 INDEX = "segment long, term string, postings long, occurrences long, first int, last int, most long, packed binary"
 
-#: Terms of a UTF-8 text, lower-cased, with blanks for all that lies between them.
-_FOLD = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
-_PIECE = 1 << 20
 _WIDTHS = (np.uint8, np.uint16, np.uint32)
 
 RANKING_SQL = r"""
@@ -62,15 +56,6 @@ SELECT * FROM ranked WHERE rank <= 50
 """
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
-    """``text`` cut at blanks into pieces of about a megabyte."""
-    at = 0
-    while at < len(text):
-        end = text.find(b" ", at + _PIECE)
-        yield text[at : end if end >= 0 else len(text)]
-        at = end + 1 if end >= 0 else len(text)
-
-
 class _Segment:
     """Postings of the documents that a task has read since its last segment."""
 
@@ -84,8 +69,8 @@ class _Segment:
 
     def add(self, doc_id: int, text: bytes) -> None:
         found: Counter[bytes] = Counter()
-        for piece in _pieces(text.translate(_FOLD)):
-            found.update(piece.split())
+        for terms in term_lists(text):
+            found.update(terms)
         self.size += len(text)
         if found:
             self.doc_ids.append(doc_id)

@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 #: A word is a run of characters other than blank, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A term is a run of ASCII letters and digits and of characters beyond ASCII; only A-Z are lower-cased.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+#: UTF-8 bytes of terms as they are, of A-Z as a-z, and of all else as a blank.
+_FOLD = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+_PIECE = 1 << 20
+
 #: Rows a sieve can have, and so the most that is broadcast for one.
 SLOTS = 1 << 18
 
@@ -61,6 +69,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, most: int =
                 yield batch.slice(a, b - a)
 
 
+def term_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a UTF-8 text in order, a megabyte of text at a time."""
+    folded, at = text.translate(_FOLD), 0
+    while at < len(folded):
+        end = folded.find(b" ", at + _PIECE)
+        end = len(folded) if end < 0 else end
+        yield folded[at:end].split()
+        at = end
+
+
 def _slot(keys: list[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
 
