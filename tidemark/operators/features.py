@@ -153,7 +153,7 @@ def with_moving_means(
     return interpolate_interior(out, list(windows), key) if fill else out
 
 
-def _interior_fill(x: np.ndarray, days: np.ndarray) -> np.ndarray:
+def interior_fill(x: np.ndarray, days: np.ndarray) -> np.ndarray:
     """Linear fill of interior NaN by day number; ends stay NaN (the array twin of :func:`interpolate_interior`)."""
     ok = ~np.isnan(x)
     if ok.all() or not ok.any():
@@ -210,9 +210,9 @@ def _feature_table(table: pa.Table, keys: Sequence[str], year: int) -> pa.Table:
     for name, years in YOY_FEATURES.items():
         cols[name] = _growth(y, years * year)
     with np.errstate(divide="ignore", invalid="ignore"):
-        cols["Log"] = _interior_fill(np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan), days)
+        cols["Log"] = interior_fill(np.where(y > 0, np.log(np.where(y > 0, y, 1.0)), np.nan), days)
     for name, n in MVA_FEATURES.items():
-        cols[name] = _interior_fill(_trailing_mean(y, year if n == YEAR_ROWS else n), days)
+        cols[name] = interior_fill(_trailing_mean(y, year if n == YEAR_ROWS else n), days)
     for name, (window, deriv) in SMOOTH_FEATURES.items():
         cols[name] = savgol(y, year if window == YEAR_ROWS else window, 3, deriv)
     arrays = [t.column(k) for k in (*keys, "date")] + [pa.array(cols[n], type=pa.float64(), from_pandas=True) for n in BASIC_FEATURES]

@@ -189,7 +189,7 @@ def snapshot_versions_job(spark: SparkSession, folder: str, root: str | None = N
     return spark.createDataFrame(data, "version string, is_latest boolean, rows long")
 
 
-def _domain_bases() -> list[str]:
+def domain_bases() -> list[str]:
     """Series whose basic features the domain formulas read."""
     suffixes = sorted(ft.BASIC_FEATURES, key=len, reverse=True)
     bases = set()
@@ -212,7 +212,7 @@ def _domain_inputs(silver: DataFrame, year: int = ft.YEAR_ROWS) -> DataFrame:
     """
     names = fm.external_inputs(fm.DOMAIN_FORMULAS)
     base = silver.where(F.col("symbol").isin(names)).select("symbol", "date", "value")
-    feats = ft.features_of(silver, _domain_bases(), year=year).where(F.col("symbol").isin(names)).select("symbol", "date", "value")
+    feats = ft.features_of(silver, domain_bases(), year=year).where(F.col("symbol").isin(names)).select("symbol", "date", "value")
     return lake.materialize(base.unionByName(feats))
 
 
