@@ -18,15 +18,14 @@ def norm_source(source: Column) -> Column:
     return F.lower(F.trim(source))
 
 
+def joined_name(text: Column) -> Column:
+    """Text as one word: trimmed; spaces and '-' become '_'; brackets are removed."""
+    return F.regexp_replace(F.regexp_replace(F.trim(text), r"[ \-]", "_"), r"[\(\)\[\]\{\}]", "")
+
+
 def clean_header(text: Column) -> Column:
-    """Header text cleaned for use in a series name.
-
-    Trimmed; spaces and '-' become '_'; brackets are removed; '%' becomes 'pct'.
-    """
-    t = F.trim(text)
-    t = F.regexp_replace(t, r"[ \-]", "_")
-    t = F.regexp_replace(t, r"[\(\)\[\]\{\}]", "")
-    return F.regexp_replace(t, "%", "pct")
+    """Header text cleaned for use in a series name: :func:`joined_name` with '%' as 'pct'."""
+    return F.regexp_replace(joined_name(text), "%", "pct")
 
 
 def clean_name(name: str) -> str:

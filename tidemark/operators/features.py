@@ -37,6 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 YEAR_ROWS = 365
 
+# What the features of observations without a series name are called after.
+UNNAMED = "null"
+
 # Growth-rate features: name suffix -> lag in years.
 YOY_FEATURES = {"YoY": 1, "YoY4": 4, "YoY5": 5}
 
@@ -247,7 +250,7 @@ def basic_features(panel: DataFrame, key: str = "symbol", year: int = YEAR_ROWS,
     long = wide.withColumnRenamed(key, "base").unpivot([*store, "base", "date"], list(BASIC_FEATURES), "feature", "value")
     return long.select(
         *store,
-        F.concat(F.col("base"), F.lit("_"), F.col("feature")).alias("symbol"),
+        F.concat(F.coalesce("base", F.lit(UNNAMED)), F.lit("_"), F.col("feature")).alias("symbol"),
         "base",
         "feature",
         "date",

@@ -245,6 +245,28 @@ def ingest_metric_feed_job(spark: SparkSession, folder: str, root: str | None =
     return ingest.ingest_feed(spark, t.metric_obs, ingest.METRICS, _root(spark, folder, root), batches_per_commit)
 
 
+def month_backfill_job(
+    spark: SparkSession, folder: str, since: str = "2008-01-01", as_of: dt.date | str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Months that staging lacks, filled from landed rows that the incremental loads dropped as too old.
+
+    By default the loads and their back-fill have a folder of their own, so other
+    jobs see staging without it.  Months that stay missing are listed in
+    ``reports/missing_months``.
+    """
+    t = Landed(spark, folder)
+    root = root or os.path.join(_root(spark, folder, None), "backfill")
+    parts, missing = [], []
+    for landed, feed in ((t.single_obs, ingest.SINGLE), (t.metric_obs, ingest.METRICS)):
+        ingest.ingest_feed(spark, landed, feed, root)
+        added, gaps = ingest.backfill_months(spark, landed, feed, root, since, str(as_of))
+        table, metric = F.lit(feed.table).alias("table"), F.col("metric") if feed is ingest.METRICS else F.lit(None).cast("string").alias("metric")
+        parts.append(added.select(table, F.col(feed.key).alias("identifier"), metric, "date", "value", "batch_id"))
+        missing.append(gaps.select(table, "identifier", "month"))
+    lake.overwrite(missing[0].unionByName(missing[1]), os.path.join(root, "reports", "missing_months"))
+    return parts[0].unionByName(parts[1])
+
+
 def staging_refresh_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Full refresh of all staging tables and the catalog; one long view of the result.
 

@@ -90,6 +90,19 @@ PANEL_FILES = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+LANDING_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("part", T.IntegerType()),
+    T.StructField("parts", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("observations", T.ArrayType(T.StructType([
+        T.StructField("date", T.DateType()),
+        T.StructField("series_id", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]))),
+])
+
 SCHEMAS = {
     "single_obs": SINGLE_OBS,
     "bar_obs": BAR_OBS,
@@ -100,6 +113,7 @@ SCHEMAS = {
     "feed_files": FEED_FILES,
     "workbook_files": WORKBOOK_FILES,
     "panel_files": PANEL_FILES,
+    "landing_files": LANDING_FILES,
 }
 
 # Staging tables hold what the ingest jobs accepted; the columns a load writes.

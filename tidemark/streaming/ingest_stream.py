@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.plans import ingest
 from tidemark.sources import lake
@@ -37,13 +38,15 @@ def stream_paths(root: str) -> dict[str, str]:
     return {"root": base, "checkpoint": os.path.join(base, "_checkpoint", "single_obs")}
 
 
-def single_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of landed single-value rows.
+def single_feed_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, schema: StructType = SINGLE_OBS
+) -> DataFrame:
+    """A streaming DataFrame of landed single-value rows, or of another landed table by its ``schema``.
 
     ``source`` is either a folder of landed batch files or one Parquet file;
     for a file, its folder is watched with a name filter.
     """
-    reader = spark.readStream.schema(SINGLE_OBS)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, source):
