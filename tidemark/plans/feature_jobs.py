@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import equity, features as ft, formulas as fm, labels as lb, metadata as md
+from tidemark.operators import equity, features as ft, formulas as fm, labels as lb, metadata as md, user_formulas as uf
 from tidemark.operators.align import calendar_bounds
 from tidemark.operators.observations import DEFAULT_START, start_filter, unify_sources
 from tidemark.operators.panel import daily_panel
@@ -99,6 +99,14 @@ def derived_series_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def user_formulas_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The daily series that users define as formulas; those left out are listed with the reason in ``reports/left_out_formulas``."""
+    panel = lake.materialize(panel_of(spark, folder))
+    found, left_out = uf.user_series(panel, Landed(spark, folder).series_formulas)
+    lake.overwrite(left_out, os.path.join(root or lake.lake_root(spark, folder), "reports", "left_out_formulas"))
+    return found
+
+
 def silver_panel(
     spark: SparkSession, folder: str, start: dt.date | str = DEFAULT_START, duplicates: str = "first"
 ) -> tuple[DataFrame, fm.FormulaPlan]:

@@ -103,6 +103,13 @@ LANDING_FILES = T.StructType([
     ]))),
 ])
 
+SERIES_FORMULAS = T.StructType([
+    T.StructField("formula_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("expression", T.StringType()),
+    T.StructField("unit", T.StringType()),
+])
+
 SCHEMAS = {
     "single_obs": SINGLE_OBS,
     "bar_obs": BAR_OBS,
@@ -114,6 +121,7 @@ SCHEMAS = {
     "workbook_files": WORKBOOK_FILES,
     "panel_files": PANEL_FILES,
     "landing_files": LANDING_FILES,
+    "series_formulas": SERIES_FORMULAS,
 }
 
 # Staging tables hold what the ingest jobs accepted; the columns a load writes.
