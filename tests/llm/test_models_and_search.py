@@ -94,6 +94,19 @@ def test_neighbours_match_brute_force(spark):
     assert threshold_search.top_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_large_components_keep_their_order(spark):
+    vectors = [[40000.0, 1.0], [50000.0, 0.0], [2e6, 2.0], [1e6, -1e6], [-2e6, 0.5]]
+    rows = [(k, v) for k, v in enumerate(vectors)] + [(None, [9e9, 9e9])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = threshold_search.top_neighbours(table, table, 3).collect()
+    whole = [[math.floor(1024 * x) for x in v] for v in vectors]
+    for q, query in enumerate(whole):
+        best = sorted((-sum(a * b for a, b in zip(query, v, strict=True)), k) for k, v in enumerate(whole) if k != q)[:3]
+        ours = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == q)
+        assert ours == [(n, k, -s) for n, (s, k) in enumerate(best, 1)]
+    assert len(found) == 15
+
+
 def test_licences(spark):
     mit = licences.Path(licences.__file__).parent.joinpath("licences", "MIT.txt").read_text()
     rows = [

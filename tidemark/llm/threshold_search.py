@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 #: Results of a query.
 NEIGHBOURS = 10
-#: A component x counts as floor(SCALE * x), held to the range from -LIMIT to LIMIT so that scores stay exact.
-SCALE, LIMIT = 1024, 1 << 25
+#: A component x counts as floor(SCALE * x).
+SCALE = 1024
+#: The largest score that a result can hold.
+MOST = (1 << 63) - 1
 #: Candidates and queries that meet in one task at a time.
 CANDIDATES, QUERIES = 4096, 1024
 #: List entries read before the bound is first compared.
@@ -20,10 +22,10 @@ FIRST_DEPTH = 32
 
 
 def integer_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and its integer components; vectors that are null or hold null or non-finite values are left out."""
+    """``vec_id`` and its integer components; vectors without an id, and those that are null or hold null or non-finite values, are left out."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    whole = F.transform("embedding", lambda x: F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), F.floor(x.cast("double") * SCALE))).cast("int"))
-    return vectors.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").cast("long"), whole.alias("parts"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(F.col("vec_id").cast("long"), whole.alias("parts"))
 
 
 def _matrix(rows: list[np.ndarray], width: int) -> np.ndarray:
@@ -43,7 +45,7 @@ def best_of_block(query: np.ndarray, own: int, block: np.ndarray, ids: np.ndarra
     """
     dims = np.flatnonzero(query)
     weights, up = query[dims], (query[dims] > 0)
-    best_ids, best_scores = np.empty(0, np.int64), np.empty(0, np.int64)
+    best_ids, best_scores = np.empty(0, np.int64), np.empty(0, block.dtype)
     unread, depth, done = ids != own, 0, not len(dims)
     if done:
         rest = np.sort(ids[unread])[:k]
@@ -74,8 +76,13 @@ def _search(k: int):
             width = max(map(len, [*queries["parts"], *candidates["parts"]]))
             block, ids = _matrix(candidates["parts"], width), candidates["vec_id"].to_numpy()
             lists = np.argsort(block, axis=0, kind="stable").T.copy()
-            for own, query in zip(queries["vec_id"], _matrix(queries["parts"], width), strict=True):
-                found += [(own, i, s) for i, s in zip(*best_of_block(query, own, block, ids, lists, k), strict=True)]
+            asked = _matrix(queries["parts"], width)
+            if float(np.abs(block).max(initial=0)) * float(np.abs(asked).max(initial=0)) * width >= 1 << 62:
+                # sums that might not fit into 64 bits are taken with Python's own integers
+                block, asked = block.astype(object), asked.astype(object)
+            for own, query in zip(queries["vec_id"], asked, strict=True):
+                best = zip(*best_of_block(query, own, block, ids, lists, k), strict=True)
+                found += [(own, i, min(max(s, -MOST), MOST)) for i, s in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     return run
