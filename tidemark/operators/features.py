@@ -222,6 +222,11 @@ def _feature_table(table: pa.Table, keys: Sequence[str], year: int) -> pa.Table:
     return pa.Table.from_arrays(arrays, names=[*keys, "date", *BASIC_FEATURES])
 
 
+def feature_name(base: str, feature: str) -> Column:
+    """Name of a feature, from the columns that name its series and its kind."""
+    return F.concat(F.coalesce(base, F.lit(UNNAMED)), F.lit("_"), F.col(feature))
+
+
 def basic_features(panel: DataFrame, key: str = "symbol", year: int = YEAR_ROWS, store: Sequence[str] = ()) -> DataFrame:
     """The ten standard features of every series, long: ``(symbol, base, feature, date, value)``.
 
@@ -250,7 +255,7 @@ def basic_features(panel: DataFrame, key: str = "symbol", year: int = YEAR_ROWS,
     long = wide.withColumnRenamed(key, "base").unpivot([*store, "base", "date"], list(BASIC_FEATURES), "feature", "value")
     return long.select(
         *store,
-        F.concat(F.coalesce("base", F.lit(UNNAMED)), F.lit("_"), F.col("feature")).alias("symbol"),
+        feature_name("base", "feature").alias("symbol"),
         "base",
         "feature",
         "date",

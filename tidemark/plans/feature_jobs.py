@@ -234,11 +234,15 @@ def _existing_feature_names(silver_names: set[str]) -> set[str]:
     return existing
 
 
+def domain_series(silver: DataFrame, year: int = ft.YEAR_ROWS) -> tuple[DataFrame, fm.FormulaPlan]:
+    """The domain formulas over a silver panel and its features, and the plan that chose them."""
+    return fm.domain_features(_domain_inputs(silver, year), existing=_existing_feature_names(_formula_names(silver)))
+
+
 def domain_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """The domain formulas over the silver panel and its features; existing names stay."""
     silver, _ = silver_panel(spark, folder)
-    names = _formula_names(silver)
-    out, plan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(names))
+    out, plan = domain_series(silver)
     for name, missing in plan.skipped:
         log.warning("domain feature %s skipped; missing %s", name, ", ".join(missing))
     return out
@@ -301,7 +305,7 @@ def feature_pipeline(
     parts = [silver, basic.select("symbol", "date", "value")]
     domain_names: list[str] = []
     if domain:
-        dom, dplan = fm.domain_features(_domain_inputs(silver, year), existing=_existing_feature_names(_formula_names(silver)))
+        dom, dplan = domain_series(silver, year)
         for name, missing in dplan.skipped:
             log.warning("domain feature %s skipped; missing %s", name, ", ".join(missing))
         parts.append(dom.select("symbol", "date", "value"))
@@ -379,8 +383,7 @@ def _metadata(spark: SparkSession, folder: str, silver: DataFrame, domain_names:
 def feature_metadata_job(spark: SparkSession, folder: str) -> DataFrame:
     """Name, status, description, unit and date span of every generated series."""
     silver, _ = silver_panel(spark, folder)
-    names = _formula_names(silver)
-    _, dplan = fm.domain_features(_domain_inputs(silver), existing=_existing_feature_names(names))
+    _, dplan = domain_series(silver)
     return _metadata(spark, folder, silver, [f.name for f in dplan.run])
 
 
