@@ -21,7 +21,7 @@ def rows():
     draw = random.Random(3)
     words = [f"w{k}" for k in range(400)]
     base = [draw.choices(words, k=60) for _ in range(12)]
-    texts = [None, "", " \n", "One two", "one TWO", "one two three", "x" * 50_000, " ".join(draw.choices(words, k=9000)), "a  b\n c <|endoftext|> é"]
+    texts = [None, "", " \n", "One two", "one TWO", "one two three", "x" * 50_000, " ".join(draw.choices(words, k=9000)), "a  b\n c <|endoftext|> é", "one <|endoftext|> two", "x<|endoftext|>y z <|endoftext|>", "<|endoftext|> <|endoftext|><|end"]
     for b in base:
         texts += [" ".join(b)] * draw.randint(1, 4)
         for changed in (1, 2, 3, 9):
@@ -133,7 +133,6 @@ def test_packed_pieces_give_the_documents_back(docs, rows):
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 128, 4).collect()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     whole, windows = defaultdict(list), defaultdict(list)
     for p in pieces:
         whole[p.doc_id].append((p.start, p.length, bytes(p.ids)))
@@ -170,3 +169,23 @@ def test_job_keeps_rows_without_an_id_and_repeated_ids(spark, workdir):
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     expected = [(None, 5, 2, True, sha("a")), (5, 5, 2, True, sha("a")), (7, 7, 1, True, sha("b")), (7, 7, 1, True, sha("c")), (None, None, 1, True, sha("d"))]
     assert sorted(map(tuple, exact_dedup.exact_duplicates_job(spark, workdir).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_dropping_copies_loses_no_text(spark):
+    rows = [(1, "a"), (2, "a"), (1, "only"), (7, "b"), (7, "b"), (7, "c"), (None, "d"), (None, "d"), (None, "a"), (None, None), (3, "")]
+    left = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(2, "a"), (1, "only"), (7, "b"), (7, "c"), (None, "d"), (3, "")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_mix_takes_rows_without_an_id_and_repeated_ids_one_by_one(spark):
+    rows = [(None if k % 3 else 5, f"w{k} " * (1 + k % 7), "a" if k % 2 else "b", k) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    mixed = source_mix.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = defaultdict(int)
+    for r in mixed.collect():
+        assert tuple(r) == rows[r.copies]
+        words[r.source] += len(r.text.split())
+    sizes = {s: sum(len(t.split()) for _, t, source, _ in rows if source == s) for s in "ab"}
+    assert words == pytest.approx(_targets(sizes, {"a": 5, "b": 2}), rel=0.03)

@@ -20,6 +20,8 @@ from tidemark.llm.shared import documents, stored
 SEQUENCE_TOKENS = 2048
 #: Windows that a partition keeps open.
 OPEN_WINDOWS = 32
+#: Strings that the vocabulary knows as one token, wherever a text holds them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Id put after each document.
 END_ID = 1
 #: Input partitions whose leftover windows one task merges.
@@ -41,17 +43,17 @@ class Encoder:
     ``path`` is a rank file: a token in base64 and its id on each line.  The
     split never joins characters across a single blank between two words, so a
     text whose blanks all stand alone is the sum of its words, and words are
-    looked up.  Any other text is encoded as a whole.  Strings that look like
-    special tokens are ordinary text.
+    looked up.  Any other text is encoded as a whole.  The string of a special
+    token in a text becomes that token, as in the vocabulary's own library.
     """
 
     def __init__(self, path: str) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
-        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return array("I", self.ranks.encode_ordinary(text)).tobytes()
+        return array("I", self.ranks.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""

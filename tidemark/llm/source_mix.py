@@ -50,6 +50,7 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     most_copies: int = MOST_COPIES,
     seed: int = 0,
+    row_key: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
 
@@ -63,10 +64,10 @@ def mix_sources(
     whose sums are chained afterwards: a source that holds most rows spreads
     over all of them.  Null texts have size 0; a source without words has
     target 0 and none of its documents is taken.  Repeated rows are numbered,
-    and taken, one by one.
+    and taken, one by one; columns of ``row_key`` tell them apart and are returned too.
     """
     sized = stored(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+        docs.select("doc_id", *row_key, "source", word_count(F.col("text")).alias("size"))
         .withColumn("band", F.floor(4 * F.log2(F.col("size") + 1)).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int"))
     )
@@ -75,7 +76,7 @@ def mix_sources(
     place = ["source_no", "band", "block"]
     earlier = Window.partitionBy("source_no").orderBy("band", "block")
     blocks = rows.groupBy(*place).count().withColumn("before", F.sum("count").over(earlier) - F.col("count")).drop("count")
-    number = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("size", "doc_id"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("size", "doc_id", *row_key))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     crossed = F.floor(F.col("number") * expected + offset) - F.floor((F.col("number") - 1) * expected + offset)
@@ -83,14 +84,20 @@ def mix_sources(
         rows.join(blocks, place)
         .withColumn("number", number)
         .withColumn("copies", crossed.cast("long"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", *row_key, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """``docs`` with each row as often as the mix takes it.
+
+    The rows are stored with a number of their own, so that rows without an id,
+    or with one id, each get the copies that the mix gives them.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = mix_sources(rows, row_key=("_row",)).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
+    taken = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.select(*docs.columns)
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
