@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import equity, features as ft, formulas as fm, labels as lb, metadata as md, user_formulas as uf
+from tidemark.operators import equity, features as ft, formulas as fm, labels as lb, metadata as md, user_formulas as uf, wide_blocks
 from tidemark.operators.align import calendar_bounds
 from tidemark.operators.observations import DEFAULT_START, start_filter, unify_sources
 from tidemark.operators.panel import daily_panel
@@ -413,6 +413,20 @@ def feature_export_job(spark: SparkSession, folder: str, root: str | None = None
     return spark.createDataFrame(out, "table string, format string, path string, rows long")
 
 
+def feature_matrix_job(spark: SparkSession, folder: str, width: int = wide_blocks.WIDTH, root: str | None = None) -> DataFrame:
+    """The feature store as the wide matrix that models train on, in blocks of ``width`` columns.
+
+    Builds the store, writes the matrix as a new version of ``feature_matrix`` in
+    the lake and returns one row per column, as read back.
+    """
+    root = root or lake.lake_root(spark, folder)
+    feature_store_build_job(spark, folder, root, export=False)
+    first, last = calendar_bounds(lake.read_snapshot(spark, root, "silver"))
+    store = spark.read.parquet(os.path.join(root, "feature_store"))
+    version = wide_blocks.write_blocks(store, first, last, root, "feature_matrix", width)
+    return wide_blocks.column_summary(spark, root, "feature_matrix", version, width)
+
+
 # --- recession labels ---------------------------------------------------------
 
 
