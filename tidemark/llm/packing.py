@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import documents, stored
+from tidemark.llm.shared import documents, release_memory, stored
 
 #: Tokens of a sequence.
 SEQUENCE_TOKENS = 2048
@@ -27,7 +27,7 @@ END_ID = 1
 #: Input partitions whose leftover windows one task merges.
 MERGED_PARTITIONS = 64
 #: Words whose ids a Python process remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 150_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _PIECE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -126,6 +126,7 @@ def _table(pieces: list[tuple], **more: pa.Array) -> pa.RecordBatch:
 
 def _pack_partition(path: str, size: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         part = TaskContext.get().partitionId()
         windows, coder, end = Windows(size, most, part << 32), encoder(path), array("I", [END_ID]).tobytes()
 

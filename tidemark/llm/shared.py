@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import uuid
@@ -54,6 +55,18 @@ def stored(df: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give the system back what earlier work left unused in this Python process.
+
+    Spark keeps its workers for later stages, and the C library keeps freed
+    arrays of up to 32 MB for itself unless it is told to trim (GNU systems).
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices whose texts have about ``most`` bytes; a longer text comes alone.
 
@@ -61,6 +74,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, most: int =
     would otherwise grow with the length of its texts.
     """
     for batch in batches:
+        release_memory()
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(sizes)
         edges = [0, *(np.flatnonzero(np.diff(ends // most)) + 1), len(sizes)]
