@@ -2,27 +2,41 @@
 
 A formula is text such as ``([DGS10] - [DGS2]) / 2``: names in square brackets,
 unsigned numbers, ``+ - * /`` and round brackets.  Python's own parser reads it
-once the names and numbers are replaced, and it becomes a Spark expression.
+once the names and numbers are replaced.  Groups of formulas are computed side by
+side, each from the series that it needs, so neither the number of formulas nor
+that of series sets the width of a table.
 """
 
 from __future__ import annotations
 
 import ast
+import operator
 import re
+import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.formulas import present_names
+from tidemark.operators.align import calendar_bounds, series_days
+from tidemark.operators.formulas import div, present_names
+
+# Python workers get these functions by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Formulas that one group computes.
+GROUP = 16
 
 _TOKEN = re.compile(r"\s*(?:\[(?P<name>[^\[\]]+)\]|(?P<number>[0-9]+(?:\.[0-9]+)?)|(?P<sign>[-+*/()]))\s*")
-_OPERATIONS: dict[type, Callable[[Column, Column], Column]] = {
-    ast.Add: lambda a, b: a + b,
-    ast.Sub: lambda a, b: a - b,
-    ast.Mult: lambda a, b: a * b,
-    ast.Div: F.try_divide,
+_OPERATIONS: dict[type, Callable[[np.ndarray, np.ndarray], np.ndarray]] = {
+    ast.Add: operator.add,
+    ast.Sub: operator.sub,
+    ast.Mult: operator.mul,
+    ast.Div: div,
 }
 
 
@@ -37,16 +51,17 @@ class Expression:
         """The series and formulas that it needs."""
         return {o for o in self.operands if isinstance(o, str)}
 
-    def column(self, series: Mapping[str, Column]) -> Column:
-        """The formula over the columns of its series; a null operand or a division by 0 gives null."""
+    def values(self, series: Mapping[str, np.ndarray], days: int) -> np.ndarray:
+        """The formula over ``days`` values of its series; a missing operand (NaN) or a division by 0 gives NaN."""
 
-        def build(node: ast.expr) -> Column:
+        def build(node: ast.expr) -> np.ndarray:
             if isinstance(node, ast.BinOp):
                 return _OPERATIONS[type(node.op)](build(node.left), build(node.right))
             operand = self.operands[int(node.id[1:])]
-            return series[operand] if isinstance(operand, str) else F.lit(operand)
+            return series[operand] if isinstance(operand, str) else np.full(days, operand)
 
-        return build(self.tree)
+        with np.errstate(all="ignore"):
+            return build(self.tree)
 
 
 def read_expression(text: str | None) -> Expression | None:
@@ -101,26 +116,67 @@ def plan(formulas: list[tuple[int, str, str | None]], known: set[str]) -> tuple[
     return levels, out
 
 
+def _needs(names: list[str], formulas: Mapping[str, Expression]) -> set[str]:
+    """``names`` and everything that they are computed from, series and formulas."""
+    found, waiting = set(), list(names)
+    while waiting:
+        if (name := waiting.pop()) not in found:
+            found.add(name)
+            waiting += formulas[name].names() if name in formulas else ()
+    return found
+
+
+def _evaluate(table: pa.Table, wanted: list[str], steps: list[tuple[str, str]]) -> pa.Table:
+    """The formulas ``wanted`` on every day of the calendar, whose ends are among the dates of ``table``.
+
+    ``steps`` are the formulas to compute, as text, in an order in which each finds what it needs.
+    """
+    dates = table.column("date").cast(pa.int32()).to_numpy()
+    first, count = dates.min(), int(dates.max() - dates.min()) + 1
+    names = table.column("symbol").combine_chunks().dictionary_encode()
+    codes = names.indices.fill_null(-1).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    edges = np.searchsorted(codes[order], np.arange(len(names.dictionary) + 1))
+    known: dict[str, np.ndarray] = {}
+    for name, a, b in zip(names.dictionary.to_pylist(), edges[:-1], edges[1:], strict=True):
+        days, values = series_days(table.take(pa.array(order[a:b])))
+        known[name] = np.full(count, np.nan)
+        known[name][days - first] = values
+    for name, text in steps:
+        known[name] = read_expression(text).values(known, count)
+    days = pa.array(np.tile(np.arange(first, first + count, dtype="int32"), len(wanted))).cast(pa.date32())
+    symbols = pa.array(wanted, pa.string()).take(pa.array(np.repeat(np.arange(len(wanted)), count)))
+    values = pa.array(np.concatenate([known[name] for name in wanted]), pa.float64(), from_pandas=True)
+    return pa.table({"symbol": symbols, "date": days, "value": values})
+
+
 def user_series(panel: DataFrame, formulas: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``symbol, date, value`` of every formula that can run, one row a day, and the formulas left out.
 
-    The definitions are planned on the driver, as text; the series they need are
-    pivoted to one row a day, and all formulas of one level are added in one step.
+    ``panel`` has every day of its series, or is an observed panel.  The definitions
+    are planned on the driver, as text.  Each group of formulas gets the series that
+    it needs, also through other formulas, and computes those again where it needs them.
     """
     spark = panel.sparkSession
-    defined = [tuple(r) for r in formulas.select("formula_id", "name", "expression").collect()]
+    defined = sorted((tuple(r) for r in formulas.select("formula_id", "name", "expression").collect()), key=lambda f: f[0])
     named = {name for _, name, _ in defined} | {n for *_, text in defined if (e := read_expression(text)) for n in e.names()}
-    known = present_names(panel, named)
-    levels, out = plan(defined, known)
-    needed = sorted({n for level in levels for e in level.values() for n in e.names()} & known)
-    wide = panel.select("date").distinct()
-    if needed:
-        wide = panel.where(F.col("symbol").isin(needed)).groupBy("date").pivot("symbol", needed).agg(F.first("value")).toDF("date", *(f"s{k}" for k in range(len(needed))))
-    series = {name: F.col(f"s{k}") for k, name in enumerate(needed)}
-    for level in levels:
-        places = {name: f"f{len(series) + k}" for k, name in enumerate(level)}
-        wide = wide.withColumns({places[name]: e.column(series).cast("double") for name, e in level.items()})
-        series |= {name: F.col(place) for name, place in places.items()}
-    made = [F.struct(F.lit(name).alias("symbol"), series[name].alias("value")) for level in levels for name in level]
-    rows = wide.select("date", F.inline(F.array(*made))) if made else wide.select("date", F.lit("").alias("symbol"), F.lit(0.0).alias("value")).limit(0)
-    return rows.select("symbol", "date", "value"), spark.createDataFrame(out, "formula_id long, name string, reason string")
+    levels, out = plan(defined, present_names(panel, named))
+    runs = {name: expression for level in levels for name, expression in level.items()}
+    texts = {name: text for _, name, text in reversed(defined)}
+    order = list(runs)
+    groups = [order[k : k + GROUP] for k in range(0, len(order), GROUP)]
+    needs = [_needs(group, runs) for group in groups]
+    places = {name: k for k, name in enumerate(order)}
+    steps = [[(name, texts[name]) for name in sorted(need & runs.keys(), key=places.__getitem__)] for need in needs]
+
+    reads = [(k, name) for k, need in enumerate(needs) for name in need - runs.keys()]
+    to = spark.createDataFrame(reads, "group int, _symbol string")
+    series = panel.join(F.broadcast(to), F.col("symbol") == F.col("_symbol")).drop("_symbol")
+    ends = spark.range(len(groups)).select(F.col("id").cast("int").alias("group"), F.explode(F.array(*calendar_bounds(panel))).alias("date"))
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        group = key[0].as_py()
+        return _evaluate(table, groups[group], steps[group])
+
+    rows = series.unionByName(ends, allowMissingColumns=True).groupBy("group").applyInArrow(run, "symbol string, date date, value double")
+    return rows, spark.createDataFrame(out, "formula_id long, name string, reason string")
