@@ -71,3 +71,11 @@ def test_partition_count_does_not_change_panel(spark, odd):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a[0][1] == b[0][1]
     assert abs(a[0][0] - b[0][0]) <= 1e-6 * abs(a[0][0])
+
+
+@pytest.mark.parametrize("job", [pj.fill_linear_job])
+def test_repeats_are_reduced_after_they_are_dealt_out_and_once(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    deals = plan.index("Exchange hashpartitioning(symbol", plan.index("partial_min(struct("))
+    assert "Aggregate(" not in plan[deals:]
+    assert "HashAggregate(keys=[symbol" not in plan
