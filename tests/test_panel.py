@@ -73,7 +73,7 @@ def test_partition_count_does_not_change_panel(spark, odd):
     assert abs(a[0][0] - b[0][0]) <= 1e-6 * abs(a[0][0])
 
 
-@pytest.mark.parametrize("job", [pj.fill_linear_job, pj.daily_panel_job, pj.fill_interior_job, pj.fill_forward_job])
+@pytest.mark.parametrize("job", [pj.fill_linear_job, pj.daily_panel_job, pj.fill_interior_job, pj.fill_forward_job, pj.daily_spine_job])
 def test_repeats_are_reduced_after_they_are_dealt_out_and_once(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     deals = plan.index("Exchange hashpartitioning(symbol", plan.index("partial_min(struct("))
