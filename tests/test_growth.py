@@ -47,3 +47,10 @@ def test_store_rows_are_written_in_order_without_a_sort(spark, observed, workdir
     starts = [k for k in range(len(rows)) if k == 0 or rows[k][0] != rows[k - 1][0]]
     assert len(starts) == len({s for s, _ in rows}) == 9
     assert all(a[1] < b[1] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
+
+
+def test_text_copies_are_compressed(spark, workdir):
+    path = os.path.join(workdir, "text")
+    lake.export_csv(spark.createDataFrame([('say "x"', 1)], "a string, b int"), path)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(path) if f.startswith("part-"))
+    assert [tuple(r) for r in spark.read.option("header", True).option("escape", '"').csv(path).collect()] == [('say "x"', "1")]
