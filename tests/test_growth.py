@@ -54,3 +54,11 @@ def test_text_copies_are_compressed(spark, workdir):
     lake.export_csv(spark.createDataFrame([('say "x"', 1)], "a string, b int"), path)
     assert all(f.endswith(".csv.gz") for f in os.listdir(path) if f.startswith("part-"))
     assert [tuple(r) for r in spark.read.option("header", True).option("escape", '"').csv(path).collect()] == [('say "x"', "1")]
+
+
+def test_grid_is_not_joined_back(spark):
+    rows = [("A", _day(1), 1.0), ("A", _day(400), 2.0), ("B", _day(3), 3.0)]
+    grid = align.observed_grid(spark.createDataFrame(rows, "symbol string, date date, value double"))
+    assert "LeftOuter" not in _plan(grid)
+    known = {(s, d): v for s, d, v in rows}
+    assert {(r.symbol, r.date): r.value for r in grid.collect()} == {(s, _day(k)): known.get((s, _day(k))) for s in "AB" for k in (1, 3, 400)}
