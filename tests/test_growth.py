@@ -62,3 +62,12 @@ def test_grid_is_not_joined_back(spark):
     assert "LeftOuter" not in _plan(grid)
     known = {(s, d): v for s, d, v in rows}
     assert {(r.symbol, r.date): r.value for r in grid.collect()} == {(s, _day(k)): known.get((s, _day(k))) for s in "AB" for k in (1, 3, 400)}
+
+
+def test_revisions_are_reduced_by_batch(spark):
+    at = lambda k: LANDED + dt.timedelta(days=k)
+    rows = [(DAY, "A", v, "FRED", b, at(t)) for v, b, t in ((5.0, 1, 1), (4.0, 1, 2), (7.0, 2, 2), (6.0, 2, 0))]
+    rows += [(_day(1), "A", 1.0, "FRED", b, at(b)) for b in range(3)]
+    report = quality.revision_report(spark.createDataFrame(rows, SINGLE_OBS))
+    assert "Expand" not in _plan(report)
+    assert [tuple(r) for r in report.collect()] == [("A", DAY, 6.0, 7.0, 2)]

@@ -196,16 +196,24 @@ def frequency_profile(obs: DataFrame) -> DataFrame:
 
 
 def revision_report(single: DataFrame) -> DataFrame:
-    """Pairs re-landed with a different value: first and last landed value and batch count."""
+    """Pairs re-landed with a different value: first and last landed value and batch count.
+
+    Rows are dealt out by the pair and reduced by batch where they arrive, so
+    no task sorts a whole input split.
+    """
     ok = single.where(F.col("date").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
-    key = F.struct("landed_at", "batch_id", "value")
-    agg = ok.groupBy("series_id", "date").agg(
-        F.min(key)["value"].alias("first_value"),
-        F.max(key)["value"].alias("last_value"),
-        F.count_distinct("batch_id").alias("n_batches"),
-        F.count_distinct("value").alias("__values"),
+    landed, key = F.struct("landed_at", "value"), ["series_id", "date"]
+    batches = ok.select(*key, "batch_id", "landed_at", "value").repartition(*key).groupBy(*key, "batch_id").agg(
+        F.min(landed).alias("first"), F.max(landed).alias("last"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    in_order = lambda end: F.struct(F.col(end)["landed_at"], "batch_id", F.col(end)["value"].alias("value"))
+    agg = batches.groupBy(*key).agg(
+        F.min(in_order("first"))["value"].alias("first_value"),
+        F.max(in_order("last"))["value"].alias("last_value"),
+        F.count("batch_id").alias("n_batches"),
+        (F.min("low") < F.max("high")).alias("__revised"),
     )
-    return agg.where(F.col("__values") >= 2).drop("__values")
+    return agg.where("__revised").drop("__revised")
 
 
 def null_profile(sparse: DataFrame, flags: Iterable[str], lo: Column, hi: Column) -> DataFrame:
