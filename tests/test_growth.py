@@ -64,6 +64,16 @@ def test_grid_is_not_joined_back(spark):
     assert {(r.symbol, r.date): r.value for r in grid.collect()} == {(s, _day(k)): known.get((s, _day(k))) for s in "AB" for k in (1, 3, 400)}
 
 
+def test_profile_counts_repeats_once_per_date(spark):
+    rows = [("A", _day(k)) for k in (0, 0, 0, 1, 3, 10, 40)] + [("B", _day(2))] * 2
+    profile = quality.frequency_profile(spark.createDataFrame(rows, "symbol string, date date"))
+    assert "Expand" not in _plan(profile)
+    assert {r.symbol: tuple(r)[1:] for r in profile.collect()} == {
+        "A": (7, 5, 2, 2, "daily", _day(0), _day(40)),
+        "B": (2, 1, 1, None, "annual", _day(2), _day(2)),
+    }
+
+
 def test_revisions_are_reduced_by_batch(spark):
     at = lambda k: LANDED + dt.timedelta(days=k)
     rows = [(DAY, "A", v, "FRED", b, at(t)) for v, b, t in ((5.0, 1, 1), (4.0, 1, 2), (7.0, 2, 2), (6.0, 2, 0))]

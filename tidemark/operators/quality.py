@@ -169,27 +169,30 @@ def frequency_profile(obs: DataFrame) -> DataFrame:
     """Per series: rows, distinct dates, repeats, median gap, inferred frequency and bounds.
 
     The median gap is the lower middle of the day gaps between consecutive
-    distinct dates, found by ranking gaps within each series (no per-series
-    list is gathered).
+    distinct dates, found by adding up how often each gap occurs.  Repeats are
+    dealt out by series and date and counted first, so no task holds more
+    than its share of the dates, and a series is bounded by the calendar.
     """
-    counts = obs.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("date").alias("n_dates"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+    dates = obs.select("symbol", "date").repartition("symbol", "date").groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("n"))
+    days = Window.partitionBy("symbol").orderBy("date")
+    gaps = dates.withColumn("gap", F.datediff("date", F.lag("date").over(days))).groupBy("symbol", "gap").agg(
+        F.sum("n").alias("n"), F.count("date").alias("days"), F.min("date").alias("first"), F.max("date").alias("last")
+    )
+    known = F.when(F.col("gap").isNotNull(), F.col("days"))
+    upto = F.sum(known).over(Window.partitionBy("symbol").orderBy("gap"))
+    total = F.sum(known).over(Window.partitionBy("symbol"))
+    per = gaps.withColumns({"upto": upto, "total": total}).groupBy("symbol").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("days").alias("n_dates"),
+        F.min(F.when(F.col("upto") > F.floor((F.col("total") - 1) / 2), F.col("gap"))).alias("median_gap"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
     )
-    dates = obs.select("symbol", "date").distinct()
-    w = Window.partitionBy("symbol").orderBy("date")
-    gaps = dates.select("symbol", F.datediff(F.col("date"), F.lag("date").over(w)).alias("gap")).where(F.col("gap").isNotNull())
-    wg = Window.partitionBy("symbol").orderBy("gap")
-    ranked = gaps.select("symbol", "gap", (F.row_number().over(wg) - 1).alias("__i"), F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("__n"))
-    med = ranked.where(F.col("__i") == F.floor((F.col("__n") - 1) / 2)).select("symbol", F.col("gap").cast("int").alias("median_gap"))
-    j = counts.join(med, counts["symbol"].eqNullSafe(med["symbol"]), "left").drop(med["symbol"])
     g = F.col("median_gap")
     freq = (
         F.when(g <= 3, "daily").when(g <= 8, "weekly").when(g <= 31, "monthly").when(g <= 92, "quarterly").otherwise("annual")
     )
-    return j.select(
+    return per.select(
         "symbol", "n_rows", "n_dates", (F.col("n_rows") - F.col("n_dates")).alias("repeated"), "median_gap",
         freq.alias("frequency"), "first_date", "last_date",
     )
