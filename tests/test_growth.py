@@ -81,3 +81,17 @@ def test_revisions_are_reduced_by_batch(spark):
     report = quality.revision_report(spark.createDataFrame(rows, SINGLE_OBS))
     assert "Expand" not in _plan(report)
     assert [tuple(r) for r in report.collect()] == [("A", DAY, 6.0, 7.0, 2)]
+
+
+def test_correlations_do_not_depend_on_blocks(spark):
+    draw = np.random.default_rng(3)
+    rows = []
+    for s in range(5):
+        for k in range(s, 60 - 4 * s):
+            close = 50.0 if s == 4 or (s == 3 and k > 20) else float(50 + draw.random())
+            rows.append((_day(k), f"T{s}", close, close, close, close, 1, 1, LANDED))
+    rows += [(_day(k), "U", 1.0, 1.0, 1.0, 1.0 + (k == 22), 1, 1, LANDED) for k in range(22, 50)]
+    bars = spark.createDataFrame(rows, BAR_OBS)
+    found = [{(r.symbol_a, r.symbol_b): (r.days, r.correlation and round(r.correlation, 9)) for r in research.return_correlations(bars, n).collect()} for n in (500, 2)]
+    assert found[0] == found[1] and len(found[0]) == 15
+    assert found[0]["T0", "T4"][1] is None and found[0]["T3", "U"][1] is None and found[0]["T0", "T1"][1] is not None

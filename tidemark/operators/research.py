@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.features import YEAR_ROWS, with_yoy
+from tidemark.operators.monthly import numbered
 from tidemark.sources.lake import materialize
 
+# Python workers get these functions by value, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Tickers of a block, and the return days that are multiplied at once.
+BLOCK, DAYS = 500, 2000
+
 #: Returns of one ticker that differ by no more than this are equal: prices in other units round differently.
 EQUAL_RETURNS = 1e-12
 #: Values of one series whose spread is no larger than this part of them agree to nine digits.
@@ -53,18 +66,82 @@ def _correlation(x: str, y: str) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(x, y), spread[0] * spread[1])))
 
 
-def return_correlations(bars: DataFrame) -> DataFrame:
+def _shared(days: list[np.ndarray], returns: list[np.ndarray], k: int, m: int) -> tuple[bool, float]:
+    """Whether two tickers both vary over the days they share, and their correlation there."""
+    _, at, other = np.intersect1d(days[k], days[m], assume_unique=True, return_indices=True)
+    x, y = returns[k][at], returns[m][other]
+    with np.errstate(invalid="ignore", over="ignore"):
+        if np.ptp(x) <= EQUAL_RETURNS or np.ptp(y) <= EQUAL_RETURNS:
+            return False, np.nan
+        x, y = x - x.mean(), y - y.mean()
+        return True, float(x @ y / np.sqrt((x @ x) * (y @ y)))
+
+
+def _block_pairs(rows: pa.Table) -> pa.Table:
+    """Correlations of all tickers of one block with those of another, or of the same, that follow them by name."""
+    rows = rows.sort_by("place")
+    symbols, size = rows["symbol"], np.asarray(pc.list_value_length(rows["days"]))
+    ends = np.cumsum(size)[:-1]
+    flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks])
+    day, r, ticker = flat("days"), flat("returns"), np.repeat(np.arange(len(size)), size)
+    days, returns = np.split(day, ends), np.split(r, ends)
+    finite = np.isfinite(r)
+    whole = np.bincount(ticker, finite, len(size)) == size
+    mean = np.bincount(ticker, np.where(finite, r, 0), len(size)) / size
+    x = np.where(finite, r - mean[ticker], 0)
+    same = rows["a"][0] == rows["b"][0]
+    a = slice(0, None if same else int((rows["block"].to_numpy() == rows["a"][0].as_py()).sum()))
+    b = slice(0 if same else a.stop, None)
+
+    dates, column = np.unique(day, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    ticker, column, x = ticker[order], column[order], x[order]
+    sums = 0
+    for low in range(0, len(dates), DAYS):
+        part = slice(*np.searchsorted(column, [low, low + DAYS]))
+        values, known = np.zeros((2, len(size), DAYS))
+        values[ticker[part], column[part] - low] = x[part]
+        known[ticker[part], column[part] - low] = 1
+        squares = values**2
+        pairs = [(known, known), (values, known), (known, values), (squares, known), (known, squares), (values, values)]
+        sums = sums + np.stack([p[a] @ q[b].T for p, q in pairs])
+    shared = np.rint(sums[0]).astype(np.int64)
+    k, m = np.nonzero(np.triu(shared >= 2, 1) if same else shared >= 2)
+    n, sum_x, sum_y, square_x, square_y, product = sums[:, k, m]
+    spread_x, spread_y = square_x - sum_x**2 / n, square_y - sum_y**2 / n
+    clear = (spread_x > 1e-5 * square_x) & (spread_y > 1e-5 * square_y) & (np.minimum(spread_x, spread_y) > n * EQUAL_RETURNS**2)
+    found = (product - sum_x * sum_y / n) / np.sqrt(np.where(clear, spread_x * spread_y, 1))
+    first, second = k, m + (b.start or 0)
+    clear &= whole[first] & whole[second]
+    varied = np.ones(len(k), bool)
+    flat_ticker = np.array([np.ptp(v) <= EQUAL_RETURNS if w else False for v, w in zip(returns, whole, strict=True)], bool)
+    varied[flat_ticker[first] | flat_ticker[second]] = False
+    for at in np.flatnonzero(~clear & varied):
+        varied[at], found[at] = _shared(days, returns, first[at], second[at])
+    return pa.table({
+        "symbol_a": symbols.take(pa.array(first)),
+        "symbol_b": symbols.take(pa.array(second)),
+        "days": pa.array(shared[k, m]),
+        "correlation": pa.array(found, mask=~varied),
+    })
+
+
+def return_correlations(bars: DataFrame, block: int = BLOCK) -> DataFrame:
     """``(symbol_a, symbol_b, days, correlation)`` of every two tickers with two or more shared return days.
 
-    Pairs are the result itself.  They meet day by day and are summed up
-    before they are shuffled, so a task holds sums and no series.
+    Pairs are the result itself.  Tickers are dealt out in blocks of ``block``; a
+    task takes two blocks and adds up matrix products over a few days at a time,
+    so its memory is bounded by the block and the calendar.  Pairs that hardly
+    vary over their shared days are compared on these days alone.
     """
-    returns = materialize(daily_returns(bars))
-    a = returns.select("date", F.col("symbol").alias("symbol_a"), F.col("r").alias("a"))
-    b = returns.select("date", F.col("symbol").alias("symbol_b"), F.col("r").alias("b"))
-    varied = [F.max(x) - F.min(x) > EQUAL_RETURNS for x in ("a", "b")]
-    pairs = a.join(b, "date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
-    return pairs.agg(F.count(F.lit(1)).alias("days"), F.when(varied[0] & varied[1], _correlation("a", "b")).alias("correlation")).where("days >= 2")
+    returns = daily_returns(bars).where("symbol is not null").groupBy("symbol").agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "r")).alias("r"))
+    rows = numbered(returns.select("symbol", F.col("r.day").alias("days"), F.col("r.r").alias("returns")), "symbol", name="place")
+    rows = materialize(rows.withColumn("block", F.floor(F.col("place") / block).cast("int")))
+    other = F.explode(F.sequence(F.lit(0), rows.select(F.max("block")).scalar()))
+    met = rows.withColumn("other", other).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("other")
+    pairs = met.groupBy("a", "b").applyInArrow(_block_pairs, "symbol_a string, symbol_b string, days long, correlation double")
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation"))
+    return pairs.withColumn("correlation", F.when(F.col("correlation").isNotNull(), bounded))
 
 
 def _varied(value: str) -> Column:
