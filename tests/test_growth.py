@@ -95,3 +95,14 @@ def test_correlations_do_not_depend_on_blocks(spark):
     found = [{(r.symbol_a, r.symbol_b): (r.days, r.correlation and round(r.correlation, 9)) for r in research.return_correlations(bars, n).collect()} for n in (500, 2)]
     assert found[0] == found[1] and len(found[0]) == 15
     assert found[0]["T0", "T4"][1] is None and found[0]["T3", "U"][1] is None and found[0]["T0", "T1"][1] is not None
+
+
+def test_series_are_compared_in_slices(monkeypatch):
+    sizes, twins = [], selection.twins
+    monkeypatch.setattr(selection, "twins", lambda a, b, t: sizes.append(len(a)) or twins(a, b, t))
+    draw = np.random.default_rng(5)
+    values = draw.random((1100, 12))
+    table = lambda v: pa.table({"symbol": [f"S{k}" for k in range(len(v))], "values": list(v)})
+    found = pa.Table.from_batches(selection._compare(table(values[7:9]), 0.999)(table(values).to_batches()))
+    assert max(sizes) <= 250 and found.num_rows == 1100
+    assert found["twin"].to_pylist()[7:9] == ["S0", "S1"]
