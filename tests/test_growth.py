@@ -106,3 +106,8 @@ def test_series_are_compared_in_slices(monkeypatch):
     found = pa.Table.from_batches(selection._compare(table(values[7:9]), 0.999)(table(values).to_batches()))
     assert max(sizes) <= 250 and found.num_rows == 1100
     assert found["twin"].to_pylist()[7:9] == ["S0", "S1"]
+
+
+def test_growth_of_all_series_needs_no_sorted_days(spark, small):
+    found = research_jobs.recession_indicators_job(spark, small)
+    assert "FlatMapGroupsInArrow" in _plan(found)
