@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import align, features, quality, research, selection
+from tidemark.operators import align, features, observations, quality, research, selection
 from tidemark.plans import research_jobs
 from tidemark.sources import lake
 from tidemark.sources.tables import BAR_OBS, SINGLE_OBS
@@ -49,6 +49,17 @@ def test_store_rows_are_written_in_order_without_a_sort(spark, observed, workdir
     assert all(a[1] < b[1] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
 
 
+def test_wide_tables_have_no_expression_per_column(spark):
+    rows = [("A", DAY, 1.0), ("a", DAY, float("nan")), ("A", _day(40), 3.0), ("B", _day(40), None), ("other", _day(2), 5.0)]
+    long = spark.createDataFrame(rows, "symbol string, date date, value double")
+    wide = observations.to_wide(long, ["A", "B", "a", "empty"]).orderBy("date")
+    assert wide.columns == ["date", "A", "B", "a", "empty"]
+    assert [str(tuple(r)[1:]) for r in wide.collect()] == ["(1.0, None, nan, None)", "(None, None, None, None)", "(3.0, None, None, None)"]
+    assert "pivotfirst" not in _plan(wide)
+    doubled = observations.to_wide(long.unionByName(long.where("symbol = 'A'").withColumn("value", F.col("value") + 1)), ["A"], "mean")
+    assert sorted(r.A or 0 for r in doubled.collect()) == [0, 1.5, 3.5]
+
+
 def test_text_copies_are_compressed(spark, workdir):
     path = os.path.join(workdir, "text")
     lake.export_csv(spark.createDataFrame([('say "x"', 1)], "a string, b int"), path)
