@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import align, features, observations, quality, research, selection
+from tidemark.operators import align, features, observations, quality, research, runs, selection
 from tidemark.plans import research_jobs
 from tidemark.sources import lake
 from tidemark.sources.tables import BAR_OBS, SINGLE_OBS
@@ -49,6 +49,20 @@ def test_store_rows_are_written_in_order_without_a_sort(spark, observed, workdir
     assert all(a[1] < b[1] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
 
 
+def test_tables_in_date_order_take_little_space(spark, workdir):
+    path = os.path.join(workdir, "days")
+    lake.overwrite(spark.range(0, 100_000, 1, 1).select(F.date_add(F.lit(DAY), (F.col("id") % 25_000).cast("int")).alias("date"), F.lit(1.0).alias("value")), path)
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 20_000
+    assert spark.read.parquet(path).agg(F.count_distinct("date"), F.sum("value")).first()[:] == (25_000, 100_000.0)
+
+
+def test_long_tables_are_sorted_as_runs(spark):
+    rows = [(_day(k), s, float(k)) for s, days in {"b": range(800), None: (3, 4, 9), "a_x": range(5, 0, -1), "a": (7,)}.items() for k in days]
+    long = spark.createDataFrame(rows, "date date, symbol string, value double")
+    assert [tuple(r) for r in runs.in_order(long).collect()] == [tuple(r) for r in long.orderBy("symbol", "date").collect()]
+    assert runs.as_runs(long.coalesce(1)).where("symbol = 'b'").count() == 3
+
+
 def test_wide_tables_have_no_expression_per_column(spark):
     rows = [("A", DAY, 1.0), ("a", DAY, float("nan")), ("A", _day(40), 3.0), ("B", _day(40), None), ("other", _day(2), 5.0)]
     long = spark.createDataFrame(rows, "symbol string, date date, value double")
