@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import align, features, observations, quality, research, runs, selection
 from tidemark.plans import research_jobs
-from tidemark.sources import lake
+from tidemark.sources import any_sheet, lake
 from tidemark.sources.tables import BAR_OBS, SINGLE_OBS
 
 DAY, LANDED = dt.date(2020, 1, 1), dt.datetime(2024, 1, 1)
@@ -63,6 +63,14 @@ def test_long_tables_are_sorted_as_runs(spark):
     assert runs.as_runs(long.coalesce(1)).where("symbol = 'b'").count() == 3
 
 
+def test_sheets_are_not_merged_into_a_few_tasks(spark):
+    # made-up sheets
+    rows = [(f"d{k}", "s", row, col, text) for k in range(40) for row, col, text in ((0, 0, "Date"), (0, 1, "x"), (1, 0, "2020-01-01"), (1, 1, "5"))]
+    found, _ = any_sheet.sheet_series(spark.createDataFrame(rows, "doc string, sheet string, row int, col int, text string"))
+    assert found.count() == 40
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_wide_tables_have_no_expression_per_column(spark):
     rows = [("A", DAY, 1.0), ("a", DAY, float("nan")), ("A", _day(40), 3.0), ("B", _day(40), None), ("other", _day(2), 5.0)]
     long = spark.createDataFrame(rows, "symbol string, date date, value double")

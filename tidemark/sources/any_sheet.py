@@ -55,6 +55,8 @@ def sheet_series(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     Blank cells do not count.
     """
     cells = cells.withColumn("text", F.regexp_replace("text", r"^\s+|\s+$", "")).where("text <> ''")
+    # Cells shrink so much when moved that Spark would merge most sheets into a few large tasks; a given number stays.
+    cells = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc", "sheet")
     found = layouts(cells)
     column, line = Window.partitionBy("doc", "sheet", "col"), Window.partitionBy("doc", "sheet", "row")
     placed = (
