@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import align, features, observations, quality, research, runs, selection
 from tidemark.plans import research_jobs
-from tidemark.sources import any_sheet, lake
+from tidemark.sources import any_sheet, lake, patched
 from tidemark.sources.tables import BAR_OBS, SINGLE_OBS
 
 DAY, LANDED = dt.date(2020, 1, 1), dt.datetime(2024, 1, 1)
@@ -49,6 +49,19 @@ def test_store_rows_are_written_in_order_without_a_sort(spark, observed, workdir
     assert all(a[1] < b[1] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
 
 
+def test_updated_series_are_written_as_they_come(spark, observed, workdir):
+    since = observed.withColumns({"value_since": F.lit(_day(890)), "features_since": F.lit(_day(880))})
+    later = F.col("date") >= F.when(F.col("symbol").isNull() | F.col("symbol").isin("A", "B", "USREC"), _day(890)).otherwise(_day(880))
+    found, wanted = features.store_rows(since, since=("value_since", "features_since")), features.store_rows(observed).where(later)
+    assert found.exceptAll(wanted).count() == wanted.exceptAll(found).count() == 0 < found.count()
+
+    path = os.path.join(workdir, "series")
+    rows = spark.range(0, 40, 1, 2).select(F.date_add(F.lit(DAY), F.col("id").cast("int")).alias("date"), F.lit("A").alias("symbol"), F.lit(1.0).alias("value"))
+    patched.write_series(rows, spark.createDataFrame([("A", DAY)], patched.CHANGES), path, 0)
+    assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(path, "commit=0"))) == 2  # a shuffle by series would leave one
+    assert patched.read_series(spark, path, 0).count() == 40
+
+
 def test_tables_in_date_order_take_little_space(spark, workdir):
     path = os.path.join(workdir, "days")
     lake.overwrite(spark.range(0, 100_000, 1, 1).select(F.date_add(F.lit(DAY), (F.col("id") % 25_000).cast("int")).alias("date"), F.lit(1.0).alias("value")), path)
