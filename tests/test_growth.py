@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import align, features, observations, quality, research, runs, selection
-from tidemark.plans import research_jobs
+from tidemark.plans import ingest, research_jobs
 from tidemark.sources import any_sheet, lake, patched
 from tidemark.sources.tables import BAR_OBS, SINGLE_OBS
 
@@ -157,3 +157,15 @@ def test_series_are_compared_in_slices(monkeypatch):
 def test_growth_of_all_series_needs_no_sorted_days(spark, small):
     found = research_jobs.recession_indicators_job(spark, small)
     assert "FlatMapGroupsInArrow" in _plan(found)
+
+
+def test_failing_batches_share_files_and_are_replaced(spark, workdir):
+    def load(batches, copies=1):
+        rows = [(None, f"S{k}", float("nan"), "nobody", b, LANDED) for b in batches for k in range(copies)]
+        ingest.ingest_feed(spark, spark.createDataFrame(rows, SINGLE_OBS), ingest.SINGLE, workdir)
+        return spark.read.parquet(os.path.join(workdir, "quarantined", "single_obs"))
+
+    found = load(range(40))
+    assert found.count() == 40 and found.select(F.input_file_name()).distinct().count() == 1
+    counts = load([3, 50, 20_000], 2).groupBy("batch_id").count()
+    assert {r.batch_id: r["count"] for r in counts.collect()} == {**dict.fromkeys(range(40), 1), 3: 2, 50: 2, 20_000: 2}
