@@ -169,3 +169,15 @@ def test_failing_batches_share_files_and_are_replaced(spark, workdir):
     assert found.count() == 40 and found.select(F.input_file_name()).distinct().count() == 1
     counts = load([3, 50, 20_000], 2).groupBy("batch_id").count()
     assert {r.batch_id: r["count"] for r in counts.collect()} == {**dict.fromkeys(range(40), 1), 3: 2, 50: 2, 20_000: 2}
+
+
+def test_a_version_in_use_has_no_second_copy(spark, workdir):
+    table = lambda value: spark.createDataFrame([(DAY, "A", value)], "date date, symbol string, value double")
+    read = lambda version=None: [r.value for r in lake.read_snapshot(spark, workdir, "features", version).collect()]
+    lake.replace_table(table(1.0), workdir, "features", "store", "20200101_000000")
+    assert read() == [1.0] and not os.path.exists(os.path.join(workdir, "features"))
+    lake.replace_table(table(2.0), workdir, "features", "store", "20200102_000000")
+    lake.replace_table(table(3.0), workdir, "features", "store")
+    assert lake.snapshot_versions(spark, workdir, "features") == ["20200101_000000", "20200102_000000"]
+    assert read("20200101_000000") == [1.0] and read() == [2.0]
+    assert spark.read.parquet(os.path.join(workdir, "store")).first().value == 3.0
